@@ -12,13 +12,13 @@ MOTION_CHAIN = """
 WITH
 cfg AS (SELECT * FROM plant_settings LIMIT 1),
 scoped AS (
-  SELECT e.seq, e.event_time, e.g_code, e.x_pos, e.y_pos, e.fro, e.user_name, e.machine,
-         CAST(e.event_time AS DATE) AS report_date
-  FROM machine_events e
-  WHERE e.event_time IS NOT NULL
-    AND e.machine IN (SELECT machine FROM machine_roster)
-    AND (e.user_name IS NULL
-         OR NOT coalesce(list_contains((SELECT excluded_users FROM cfg), e.user_name), false))
+  SELECT seq, event_time, g_code, x_pos, y_pos, fro, user_name, machine,
+         CAST(event_time AS DATE) AS report_date
+  FROM machine_events
+  WHERE event_time IS NOT NULL
+    AND machine IN (SELECT machine FROM machine_roster)
+    AND (user_name IS NULL
+         OR NOT coalesce(list_contains((SELECT excluded_users FROM cfg), user_name), false))
 ),
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY machine, report_date ORDER BY event_time, seq) AS step_no
@@ -294,6 +294,11 @@ prog AS (
 """
 
 
+def motion_chain(events: str = "machine_events") -> str:
+    """The chain over another event relation, such as an upload snapshot subquery."""
+    return MOTION_CHAIN.replace("FROM machine_events", f"FROM {events}")
+
+
 def _q(body: str) -> str:
     return MOTION_CHAIN + body
 
