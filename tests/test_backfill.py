@@ -45,11 +45,11 @@ def test_rewrite_replaces_dates_and_clears_empty_ones(spark, tmp_path):
     dates = spark.createDataFrame([(d1,), (d2,)], "report_date date")
     ev = calendar.restrict_to_dates(plant.events, dates, d1, d2).drop("report_date")
     root = str(tmp_path)
-    backfill.store_report_tables(MotionPlan(ev, plant.roster, s), root, dates)
+    backfill.store_report_tables(MotionPlan(ev, plant.roster, s), root, [d1, d2])
     before = spark.read.parquet(f"{root}/intervals").groupBy("report_date").count().collect()
     assert {r[0] for r in before} == {d1, d2}
     only_d1 = ev.filter(F.to_date("event_time") == F.lit(d1))
-    backfill.store_report_tables(MotionPlan(only_d1, plant.roster, s), root, dates)
+    backfill.store_report_tables(MotionPlan(only_d1, plant.roster, s), root, [d1, d2])
     back = spark.read.parquet(f"{root}/intervals")
     assert {r[0] for r in back.select("report_date").distinct().collect()} == {d1}
     assert back.count() == dict((r[0], r[1]) for r in before)[d1]

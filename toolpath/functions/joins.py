@@ -21,11 +21,45 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on, how: str = "inner", rows_bound: int | None = None
+) -> DataFrame:
     """Join a large table to a small one, broadcasting the small side only if it is small.
 
-    The size check runs one bounded count on the dimension side. When the dimension
-    is larger than the limit, Spark plans a regular shuffle join instead.
+    ``rows_bound`` is a known upper bound on the dimension's rows (a calendar span, a
+    roster already counted); without it one bounded count runs on the dimension. Above
+    the limit Spark plans a regular shuffle join (and AQE may still switch to a
+    broadcast at run time from the measured shuffle size).
     """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    limit = broadcast_limit(dim)
+    small = rows_bound <= limit if rows_bound is not None else fits_broadcast(dim, limit)
+    side = F.broadcast(dim) if small else dim
     return fact.join(side, on, how)
+
+
+class Dimension:
+    """A dimension table whose row count is checked once and reused for every join."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+        self._rows: int | None = None
+
+    @property
+    def rows_bound(self) -> int:
+        if self._rows is None:
+            limit = broadcast_limit(self.df)
+            n = self.df.limit(limit + 1).count()
+            self._rows = n
+        return self._rows
+
+    def join(self, fact: DataFrame, on, how: str = "inner", columns: list[str] | None = None) -> DataFrame:
+        dim = self.df.select(*columns) if columns else self.df
+        return join_dimension(fact, dim, on, how, self.rows_bound)
+
+
+def as_dimension(df: "DataFrame | Dimension") -> Dimension:
+    return df if isinstance(df, Dimension) else Dimension(df)
+
+
+def frame(df: "DataFrame | Dimension") -> DataFrame:
+    return df.df if isinstance(df, Dimension) else df

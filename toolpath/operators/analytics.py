@@ -25,7 +25,7 @@ from toolpath.functions.exprs import (
     round_even,
     week_start,
 )
-from toolpath.functions.joins import join_dimension
+from toolpath.functions.joins import as_dimension
 from toolpath.operators.steps import machine_day_window
 from toolpath.settings import Settings
 
@@ -105,7 +105,7 @@ def excluded_user_activity(events: DataFrame, settings: Settings) -> DataFrame:
 def unlisted_machines(events: DataFrame, roster: DataFrame) -> DataFrame:
     """Machines that log rows but are not on the roster."""
     e = events.filter(F.col("machine").isNotNull())
-    e = join_dimension(e, roster.select("machine"), "machine", "left_anti")
+    e = as_dimension(roster).join(e, "machine", "left_anti", ["machine"])
     return e.groupBy("machine").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.to_date("event_time")).alias("days"),

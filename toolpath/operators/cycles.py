@@ -90,6 +90,7 @@ def cycle_summary(rep: DataFrame) -> DataFrame:
     agg = rep.groupBy(*KEY, "cycle_id").agg(
         *_split_sums(),
         first_non_null("g_code", "interval_id").alias("g_code"),
+        first_non_null("user_name", "interval_id").alias("user_name"),
         F.min("start_time").alias("start_time"),
     )
     return agg.withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolpath.functions.exprs import KEY, clock_hm, excluded_user, is_moving, mmin_round2, program_label
-from toolpath.functions.joins import join_dimension
+from toolpath.functions.joins import as_dimension, frame, join_dimension
 from toolpath.operators.steps import machine_day_window
 from toolpath.settings import Settings
 
@@ -29,18 +29,21 @@ def roster_calendar(days: DataFrame, roster: DataFrame) -> DataFrame:
     itself: it grows with machines times days, never with events.
     """
     span = days.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).first()
+    r = frame(roster).select("machine", "roster_pos")
     if span is None or span["lo"] is None:
-        return roster.select(F.lit(None).cast("date").alias("report_date"), "machine", "roster_pos").limit(0)
-    grid = roster.select(
+        return r.select(F.lit(None).cast("date").alias("report_date"), "machine", "roster_pos").limit(0)
+    grid = r.select(
         F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("report_date"), "machine", "roster_pos"
     )
-    return join_dimension(grid, days, "report_date", "left_semi")
+    n_days = (span["hi"] - span["lo"]).days + 1
+    return join_dimension(grid, days, "report_date", "left_semi", rows_bound=n_days)
 
 
 def machine_coverage(events: DataFrame, roster: DataFrame, settings: Settings, days: DataFrame | None = None) -> DataFrame:
     """For each day with data and roster machine: active, only_excluded or no_events."""
     days = days_with_data(events) if days is None else days
-    listed = join_dimension(events.filter(F.col("event_time").isNotNull()), roster.select("machine"), "machine", "left_semi")
+    roster = as_dimension(roster)
+    listed = roster.join(events.filter(F.col("event_time").isNotNull()), "machine", "left_semi", ["machine"])
     counts = listed.groupBy(F.to_date("event_time").alias("report_date"), "machine").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(~excluded_user("user_name", settings.excluded_users)).alias("_kept"),
@@ -129,6 +132,6 @@ def turning_points(rep: DataFrame) -> DataFrame:
 
 def order_report(summary: DataFrame, roster: DataFrame) -> DataFrame:
     """Report line numbers per date: roster position, then raw program by code point."""
-    s = join_dimension(summary, roster.select("machine", "roster_pos"), "machine", "inner")
+    s = as_dimension(roster).join(summary, "machine", "inner", ["machine", "roster_pos"])
     w = Window.partitionBy("report_date").orderBy("roster_pos", "g_code")
     return s.withColumn("line_no", F.row_number().over(w).cast("long"))

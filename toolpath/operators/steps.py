@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolpath.functions.exprs import KEY, excluded_user, nan_to_null, r3, seconds_between, state_change_flag
-from toolpath.functions.joins import join_dimension
+from toolpath.functions.joins import as_dimension
 from toolpath.settings import Settings
 
 
@@ -40,10 +40,10 @@ def filter_report_date(events: DataFrame, day) -> DataFrame:
 
 def filter_machines(events: DataFrame, roster: DataFrame, keep_position: bool = False) -> DataFrame:
     """Rows of listed machines (exact names); unlisted and null machines drop out."""
-    r = roster.select("machine", "roster_pos")
+    r = as_dimension(roster)
     if keep_position:
-        return join_dimension(events, r, "machine", "inner")
-    return join_dimension(events, r.select("machine"), "machine", "left_semi")
+        return r.join(events, "machine", "inner", ["machine", "roster_pos"])
+    return r.join(events, "machine", "left_semi", ["machine"])
 
 
 def exclude_users(events: DataFrame, excluded: tuple[str, ...]) -> DataFrame:

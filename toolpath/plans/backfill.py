@@ -9,10 +9,12 @@ recorded whose tables are incomplete, and a rerun replaces exactly its dates.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from toolpath.functions.exprs import KEY
 from toolpath.operators import cycles, reports, runs
@@ -22,13 +24,20 @@ from toolpath.settings import Settings
 from toolpath.sources.store import _hadoop_path_exists, read_store, write_by_date
 
 LEDGER_SCHEMA = "report_date date, recorded_at timestamp_ntz, has_data boolean"
+TOTALS_SCHEMA = (
+    "report_date date, machine string, roster_pos bigint, coverage string, operation_min double, "
+    "operation_hr double, motion_min double, motion_hr double, stop_min double, stop_hr double, n_cycles bigint"
+)
 MANIFEST_COLUMNS = ("report_date", "events", "has_data", "report_name")
+# Report tables written at the same time.
+WRITE_THREADS = 4
 
 
 @dataclass
 class ReportTables:
     """Every table of the daily report, over the same intervals."""
 
+    rep: DataFrame
     intervals: DataFrame
     totals: DataFrame
     cycles: DataFrame
@@ -60,6 +69,7 @@ def report_tables(plan: MotionPlan, intervals: DataFrame | None = None) -> Repor
     summary = cycles.program_summary(cyc, plan.settings)
     ordered = reports.order_report(summary, plan.roster)
     return ReportTables(
+        rep=rep,
         intervals=iv,
         totals=reports.machine_day_totals(plan.coverage, figures),
         cycles=cyc.select(*KEY, "cycle_id", "duration_min", "motion_min", "stop_min", "g_code"),
@@ -74,35 +84,48 @@ def report_tables(plan: MotionPlan, intervals: DataFrame | None = None) -> Repor
     )
 
 
-def store_intervals(plan: MotionPlan, root: str, dates: DataFrame | None = None) -> DataFrame:
+def only_dates(df: DataFrame, dates: list | None) -> DataFrame:
+    """Rows of the listed dates (a literal list: Parquet partition pruning applies)."""
+    return df if dates is None else df.filter(F.col("report_date").isin(list(dates)))
+
+
+def store_intervals(plan: MotionPlan, root: str, dates: list | None = None) -> DataFrame:
     """Writes the interval table and reads it back, cutting the lineage of the motion plan."""
     iv = plan.intervals.select(*runs.INTERVAL_COLUMNS)
     path = f"{root}/intervals"
     write_by_date(iv, path, dates, sort_within=["machine", "interval_id"])
-    stored = read_store(plan.events.sparkSession, path, iv.schema)
-    if dates is not None:
-        stored = stored.join(F.broadcast(dates.select("report_date")), "report_date", "left_semi")
+    stored = only_dates(read_store(plan.events.sparkSession, path, iv.schema), dates)
     return stored.select(*runs.INTERVAL_COLUMNS)
 
 
-def store_report_tables(plan: MotionPlan, root: str, dates: DataFrame | None = None) -> dict[str, DataFrame]:
+def store_report_tables(plan: MotionPlan, root: str, dates: list | None = None) -> dict[str, DataFrame]:
     """Stores every report table partitioned by report_date; returns them read back.
 
     Intervals are written first and every other table is derived from the stored
-    copy, so all tables of a date come from one consistent set of intervals.
+    copy, so all tables of a date come from one consistent set of intervals. The
+    report intervals (with cycle ids) feed five tables and are kept persisted while
+    those are written.
     """
     spark = plan.events.sparkSession
-    tables = report_tables(plan, store_intervals(plan, root, dates))
-    out = {}
-    for name, (df, order) in tables.items():
-        path = f"{root}/{name}"
-        if name != "intervals":
-            write_by_date(df, path, dates, sort_within=order)
-        back = read_store(spark, path, df.schema, df.columns)
-        if dates is not None:
-            back = back.join(F.broadcast(dates.select("report_date")), "report_date", "left_semi")
-        out[name] = back
-    return out
+    stored = store_intervals(plan, root, dates)
+    tables = report_tables(plan, stored)
+    rep = tables.rep.persist(StorageLevel.MEMORY_AND_DISK)
+    items = [(name, df, order) for name, (df, order) in tables.items() if name != "intervals"]
+    try:
+        # The tables are independent once the intervals are stored: their writes run
+        # as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            futures = [
+                pool.submit(write_by_date, df, f"{root}/{name}", dates, sort_within=order) for name, df, order in items
+            ]
+            for f in futures:
+                f.result()
+    finally:
+        rep.unpersist()
+    return {
+        name: only_dates(read_store(spark, f"{root}/{name}", df.schema, df.columns), dates)
+        for name, (df, _order) in tables.items()
+    }
 
 
 # -- ledger ------------------------------------------------------------------------------
@@ -172,13 +195,11 @@ def incremental_backfill(
     dates = spark.createDataFrame([(d,) for d in pending], "report_date date")
     day_events = calendar.restrict_to_dates(events, dates, pending[0], pending[-1]).drop("report_date")
     plan = MotionPlan(day_events, roster, settings)
-    tables = store_report_tables(plan, root, dates)
+    tables = store_report_tables(plan, root, pending)
     manifest = calendar.report_manifest(day_events, dates, settings)
     mpath = f"{root}/manifest"
-    write_by_date(manifest, mpath, dates)
-    manifest = read_store(spark, mpath, manifest.schema, list(MANIFEST_COLUMNS)).join(
-        F.broadcast(dates), "report_date", "left_semi"
-    )
+    write_by_date(manifest, mpath, pending)
+    manifest = only_dates(read_store(spark, mpath, manifest.schema, list(MANIFEST_COLUMNS)), pending)
     append_ledger(spark, root, manifest)
     return BackfillResult(manifest, tables, pending)
 

@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from toolpath.functions.joins import Dimension, as_dimension
 from toolpath.operators import cycles, reports, runs, steps
 from toolpath.settings import Settings
 from toolpath.sources.tables import Plant
@@ -18,9 +19,9 @@ from toolpath.sources.tables import Plant
 class MotionPlan:
     """Stages of the motion job over one event log, roster and settings."""
 
-    def __init__(self, events: DataFrame, roster: DataFrame, settings: Settings):
+    def __init__(self, events: DataFrame, roster: "DataFrame | Dimension", settings: Settings):
         self.events = events
-        self.roster = roster
+        self.roster = as_dimension(roster)
         self.settings = settings
 
     @classmethod

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
-from toolpath.functions.joins import fits_broadcast
-
-# Hard cap on dates cleared one by one in a single write; a run covers a calendar
-# range of dates, never a data-sized set.
+# Hard cap on the dates of one write; a run covers a calendar range of dates, never
+# a data-sized set.
 MAX_CLEARED_DATES = 100_000
 
 
@@ -25,21 +24,46 @@ def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def existing_partitions(spark: SparkSession, path: str, partition_col: str = "report_date") -> set[str]:
+    """Partition values present as folders of a table (a file listing, no Spark job)."""
+    if not _hadoop_path_exists(spark, path):
+        return set()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    prefix = f"{partition_col}="
+    out = set()
+    for st in p.getFileSystem(conf).listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            out.add(name[len(prefix):])
+    return out
+
+
 def write_by_date(
     df: DataFrame,
     path: str,
-    dates: DataFrame | None = None,
+    dates: list | None = None,
     partition_col: str = "report_date",
     sort_within: list[str] | None = None,
 ) -> None:
     """Replaces the given dates of a date-partitioned table with ``df``'s rows.
 
-    ``dates`` (one ``partition_col`` column) lists every date the run covers; those
-    without rows in ``df`` are emptied. Only partitions that receive rows or are
-    listed change.
+    ``dates`` lists every date the run covers; those without rows in ``df`` are
+    emptied. Only partitions that receive rows or are listed change. Which dates
+    received rows is only computed when a listed date already has a folder.
     """
     spark = df.sparkSession
-    out = df.repartition(partition_col)
+    dates = sorted(set(dates or []))
+    if len(dates) > MAX_CLEARED_DATES:
+        raise ValueError("too many dates in one write")
+    stale = sorted(d for d in dates if d.isoformat() in existing_partitions(spark, path, partition_col))
+    if stale:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Range partitions on (date, first sort key): sampled boundaries balance the tasks
+    # (a heavy date is split over several writers) and each writer covers a contiguous
+    # key range, so a date gets few, sorted files.
+    out = df.repartitionByRange(partition_col, *(sort_within or [])[:1])
     if sort_within:
         out = out.sortWithinPartitions(partition_col, *sort_within)
     (
@@ -48,16 +72,16 @@ def write_by_date(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if dates is None:
+    if not stale:
         return
+    candidates = spark.createDataFrame([(d,) for d in stale], f"{partition_col} date")
     written = df.select(partition_col).distinct()
-    missing = dates.select(partition_col).distinct().join(written, partition_col, "left_anti")
-    if not fits_broadcast(missing, MAX_CLEARED_DATES):
-        raise ValueError("too many dates to clear in one write")
+    cleared = [r[0] for r in candidates.join(written, partition_col, "left_anti").collect()]
+    df.unpersist()
     data_schema = StructType([f for f in df.schema.fields if f.name != partition_col])
     empty = spark.createDataFrame([], data_schema)
-    for row in missing.collect():
-        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={row[0].isoformat()}")
+    for d in cleared:
+        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={d.isoformat()}")
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType, columns: list[str] | None = None) -> DataFrame:
