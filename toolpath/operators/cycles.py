@@ -22,7 +22,7 @@ from toolpath.functions.exprs import (
     mmin_to_min,
     program_label,
 )
-from toolpath.operators.steps import machine_day_window, running
+from toolpath.operators.sequence import WINDOW
 from toolpath.settings import Settings
 
 
@@ -33,24 +33,23 @@ def interval_durations(intervals: DataFrame) -> DataFrame:
     )
 
 
-def direction_changes(intervals: DataFrame) -> DataFrame:
+def direction_changes(intervals: DataFrame, seq=WINDOW) -> DataFrame:
     """Sign of velocity, and whether it is opposite to the sign two intervals back."""
-    d = F.signum("vel").cast("int")
-    i = intervals.withColumn("dir", d)
-    back2 = F.lag("dir", 2).over(machine_day_window("interval_id"))
-    return i.withColumn("dir_change", F.coalesce(F.abs(F.col("dir") - back2) == 2, F.lit(False)))
+    i = intervals.withColumn("dir", F.signum("vel").cast("int"))
+    i = seq.shift(i, "interval_id", {"_back2": "dir"}, -2)
+    return i.withColumn("dir_change", F.coalesce(F.abs(F.col("dir") - F.col("_back2")) == 2, F.lit(False))).drop(
+        "_back2"
+    )
 
 
-def cycle_ids(intervals: DataFrame) -> DataFrame:
+def cycle_ids(intervals: DataFrame, seq=WINDOW) -> DataFrame:
     """0-based running count of reversals: the cycle each interval belongs to."""
-    return intervals.withColumn(
-        "cycle_id", F.sum(F.col("dir_change").cast("long")).over(running("interval_id"))
-    )
+    return seq.running_sum(intervals, F.col("dir_change").cast("long"), "interval_id", "cycle_id", "start_time")
 
 
-def report_intervals(intervals: DataFrame) -> DataFrame:
+def report_intervals(intervals: DataFrame, seq=WINDOW) -> DataFrame:
     """Intervals with durations, reversal flags and cycle ids: the input of every report table."""
-    return cycle_ids(direction_changes(interval_durations(intervals)))
+    return cycle_ids(direction_changes(interval_durations(intervals), seq), seq)
 
 
 def _split_sums():

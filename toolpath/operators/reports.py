@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from toolpath.functions.exprs import KEY, clock_hm, excluded_user, is_moving, mmin_round2, program_label
 from toolpath.functions.joins import as_dimension, frame, join_dimension
-from toolpath.operators.steps import machine_day_window
+from toolpath.operators.sequence import WINDOW
 from toolpath.settings import Settings
 
 TOTAL_COLUMNS = (
@@ -113,16 +113,10 @@ def position_series_downsampled(ordered: DataFrame) -> DataFrame:
     )
 
 
-def velocity_series(intervals: DataFrame) -> DataFrame:
+def velocity_series(intervals: DataFrame, seq=WINDOW) -> DataFrame:
     """Each interval's speed held from its start to the next interval's start."""
-    w = machine_day_window("interval_id")
-    return intervals.select(
-        *KEY,
-        "interval_id",
-        F.col("start_time").alias("from_time"),
-        F.lead("start_time").over(w).alias("to_time"),
-        "vel",
-    )
+    i = seq.shift(intervals.select(*KEY, "interval_id", "start_time", "vel"), "interval_id", {"to_time": "start_time"}, 1)
+    return i.select(*KEY, "interval_id", F.col("start_time").alias("from_time"), "to_time", "vel")
 
 
 def turning_points(rep: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolpath.functions.exprs import KEY, first_non_null, last_non_null, r3, seconds_between
+from toolpath.operators.sequence import WINDOW
 from toolpath.operators.steps import COORDS, mask_stopped_coords, state_runs
 from toolpath.settings import Settings
 
@@ -89,9 +90,9 @@ def measure_runs(runs: DataFrame, settings: Settings) -> DataFrame:
     return reclassify_stationary(r)
 
 
-def merge_runs(runs: DataFrame, settings: Settings) -> DataFrame:
+def merge_runs(runs: DataFrame, settings: Settings, seq=WINDOW) -> DataFrame:
     """Consecutive runs of one state merge into the final moving and stopped intervals."""
-    r = state_runs(runs, "is_stopped", "run_id", "interval_id")
+    r = state_runs(runs, "is_stopped", "run_id", "interval_id", seq, "start_time")
     return r.groupBy(*KEY, "interval_id").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),

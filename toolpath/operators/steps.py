@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from toolpath.functions.exprs import KEY, excluded_user, nan_to_null, r3, seconds_between, state_change_flag
 from toolpath.functions.joins import as_dimension
+from toolpath.operators.sequence import WINDOW
 from toolpath.settings import Settings
 
 
@@ -58,29 +59,23 @@ def scope_events(events: DataFrame, roster: DataFrame, settings: Settings) -> Da
     return exclude_users(e, settings.excluded_users)
 
 
-def order_events(scoped: DataFrame) -> DataFrame:
+def order_events(scoped: DataFrame, seq=WINDOW) -> DataFrame:
     """Numbers each machine-day's events by (event_time, seq): the order of all later steps."""
-    return scoped.withColumn("step_no", F.row_number().over(machine_day_window(["event_time", "seq"])).cast("long"))
+    return seq.number(scoped, ["event_time", "seq"], "step_no", "event_time")
 
 
-def pair_steps(ordered: DataFrame) -> DataFrame:
+def pair_steps(ordered: DataFrame, seq=WINDOW) -> DataFrame:
     """Pairs each event with the next one of its machine-day; the day's last has null ends."""
-    w = machine_day_window("step_no")
     x = nan_to_null("x_pos")
     y = nan_to_null("y_pos")
-    return ordered.select(
-        *KEY,
-        "step_no",
-        F.col("event_time").alias("start_time"),
-        F.lead("event_time").over(w).alias("end_time"),
-        x.alias("x_start"),
-        y.alias("y_start"),
-        F.lead(x).over(w).alias("x_end"),
-        F.lead(y).over(w).alias("y_end"),
-        "g_code",
-        "user_name",
-        F.col("x_pos"),
-        F.col("y_pos"),
+    base = ordered.select(
+        *KEY, "step_no", F.col("event_time").alias("start_time"), x.alias("x_start"), y.alias("y_start"),
+        "g_code", "user_name", "x_pos", "y_pos",
+    )
+    paired = seq.shift(base, "step_no", {"end_time": "start_time", "x_end": "x_start", "y_end": "y_start"}, 1)
+    return paired.select(
+        *KEY, "step_no", "start_time", "end_time", "x_start", "y_start", "x_end", "y_end",
+        "g_code", "user_name", "x_pos", "y_pos",
     )
 
 
@@ -139,27 +134,27 @@ def mask_stopped_coords(df: DataFrame, state: str = "is_stopped") -> DataFrame:
     return df.withColumns({c: F.when(F.col(state), F.lit(0.0)).otherwise(F.col(c)) for c in COORDS})
 
 
-def state_runs(df: DataFrame, state: str, order: str, run_col: str) -> DataFrame:
+def state_runs(df: DataFrame, state: str, order: str, run_col: str, seq=WINDOW, time_col: str = "start_time") -> DataFrame:
     """Gaps and islands: a 1-based id that rises each time ``state`` changes along ``order``."""
-    prev = F.lag(state).over(machine_day_window(order))
-    flag = state_change_flag(state, prev)
-    return df.withColumn("_flag", flag).withColumn(run_col, F.sum("_flag").over(running(order))).drop("_flag")
+    d = seq.shift(df, order, {"_prev": state}, -1)
+    d = d.withColumn("_flag", state_change_flag(state, F.col("_prev"))).drop("_prev")
+    return seq.running_sum(d, "_flag", order, run_col, time_col).drop("_flag")
 
 
-def classify_steps(steps: DataFrame, settings: Settings) -> DataFrame:
+def classify_steps(steps: DataFrame, settings: Settings, seq=WINDOW) -> DataFrame:
     """pair_steps output to fully measured, classified and masked steps with run ids."""
     s = step_deltas(steps)
     s = step_velocity(s)
     s = gap_stops(s, settings.max_gap_s)
     s = jump_stops(s, settings.max_speed)
     s = mask_stopped_coords(s)
-    return state_runs(s, "is_stopped", "step_no", "run_id")
+    return state_runs(s, "is_stopped", "step_no", "run_id", seq)
 
 
-def motion_steps(events: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
+def motion_steps(events: DataFrame, roster: DataFrame, settings: Settings, seq=WINDOW) -> DataFrame:
     """The full step table of the motion job, one row per scoped event."""
-    steps = pair_steps(order_events(scope_events(events, roster, settings)))
-    return classify_steps(steps, settings)
+    steps = pair_steps(order_events(scope_events(events, roster, settings), seq), seq)
+    return classify_steps(steps, settings, seq)
 
 
 STEP_COLUMNS = (

@@ -63,7 +63,7 @@ class ReportTables:
 def report_tables(plan: MotionPlan, intervals: DataFrame | None = None) -> ReportTables:
     """Builds the report tables; ``intervals`` may be a stored copy of ``plan.intervals``."""
     iv = plan.intervals.select(*runs.INTERVAL_COLUMNS) if intervals is None else intervals
-    rep = cycles.report_intervals(iv)
+    rep = cycles.report_intervals(iv, plan.sequence)
     figures = cycles.day_figures(rep)
     cyc = cycles.cycle_summary(rep)
     summary = cycles.program_summary(cyc, plan.settings)
@@ -79,7 +79,7 @@ def report_tables(plan: MotionPlan, intervals: DataFrame | None = None) -> Repor
         ),
         cycle_detail=reports.cycle_detail(rep, plan.settings),
         position_series=reports.position_series(plan.ordered),
-        velocity_series=reports.velocity_series(iv),
+        velocity_series=reports.velocity_series(iv, plan.sequence),
         turning_points=reports.turning_points(rep),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toolpath.functions.joins import Dimension, as_dimension
 from toolpath.operators import cycles, reports, runs, steps
+from toolpath.operators import sequence as sequencing
 from toolpath.settings import Settings
 from toolpath.sources.tables import Plant
 
@@ -19,30 +20,41 @@ from toolpath.sources.tables import Plant
 class MotionPlan:
     """Stages of the motion job over one event log, roster and settings."""
 
-    def __init__(self, events: DataFrame, roster: "DataFrame | Dimension", settings: Settings):
+    def __init__(self, events: DataFrame, roster: "DataFrame | Dimension", settings: Settings, sequence=None):
+        """``sequence`` is a strategy from ``toolpath.operators.sequence``; by default it is
+        chosen from the size of the largest machine-day."""
         self.events = events
         self.roster = as_dimension(roster)
         self.settings = settings
+        self._sequence = sequence
 
     @classmethod
-    def from_plant(cls, spark: SparkSession, root: str, settings: Settings | None = None) -> "MotionPlan":
+    def from_plant(cls, spark: SparkSession, root: str, settings: Settings | None = None, sequence=None) -> "MotionPlan":
         plant = Plant(spark, root)
-        return cls(plant.events, plant.roster, settings or plant.settings())
+        return cls(plant.events, plant.roster, settings or plant.settings(), sequence)
 
     def with_events(self, events: DataFrame) -> "MotionPlan":
-        return MotionPlan(events, self.roster, self.settings)
+        return MotionPlan(events, self.roster, self.settings, self._sequence)
+
+    @cached_property
+    def scoped(self) -> DataFrame:
+        return steps.scope_events(self.events, self.roster, self.settings)
+
+    @cached_property
+    def sequence(self):
+        return self._sequence if self._sequence is not None else sequencing.auto_sequence(self.scoped)
 
     @cached_property
     def ordered(self) -> DataFrame:
-        return steps.order_events(steps.scope_events(self.events, self.roster, self.settings))
+        return steps.order_events(self.scoped, self.sequence)
 
     @cached_property
     def paired(self) -> DataFrame:
-        return steps.pair_steps(self.ordered)
+        return steps.pair_steps(self.ordered, self.sequence)
 
     @cached_property
     def steps(self) -> DataFrame:
-        return steps.classify_steps(self.paired, self.settings)
+        return steps.classify_steps(self.paired, self.settings, self.sequence)
 
     @cached_property
     def collapsed(self) -> DataFrame:
@@ -54,11 +66,11 @@ class MotionPlan:
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return runs.merge_runs(self.runs, self.settings)
+        return runs.merge_runs(self.runs, self.settings, self.sequence)
 
     @cached_property
     def report_intervals(self) -> DataFrame:
-        return cycles.report_intervals(self.intervals)
+        return cycles.report_intervals(self.intervals, self.sequence)
 
     @cached_property
     def figures(self) -> DataFrame:

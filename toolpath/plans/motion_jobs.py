@@ -246,7 +246,8 @@ def position_series_downsampled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def velocity_series(spark: SparkSession, root: str) -> DataFrame:
-    return reports.velocity_series(_plan(spark, root).intervals)
+    p = _plan(spark, root)
+    return reports.velocity_series(p.intervals, p.sequence)
 
 
 def turning_points(spark: SparkSession, root: str) -> DataFrame:
