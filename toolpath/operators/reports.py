@@ -39,15 +39,21 @@ def roster_calendar(days: DataFrame, roster: DataFrame) -> DataFrame:
     return join_dimension(grid, days, "report_date", "left_semi", rows_bound=n_days)
 
 
-def machine_coverage(events: DataFrame, roster: DataFrame, settings: Settings, days: DataFrame | None = None) -> DataFrame:
-    """For each day with data and roster machine: active, only_excluded or no_events."""
-    days = days_with_data(events) if days is None else days
+def machine_coverage(events: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
+    """For each day with data and roster machine: active, only_excluded or no_events.
+
+    One aggregate per (day, machine) over all timed rows serves both the days with
+    data and the roster machines' counts, so the log is scanned once for coverage.
+    """
     roster = as_dimension(roster)
-    listed = roster.join(events.filter(F.col("event_time").isNotNull()), "machine", "left_semi", ["machine"])
-    counts = listed.groupBy(F.to_date("event_time").alias("report_date"), "machine").agg(
+    daily = events.filter(F.col("event_time").isNotNull()).groupBy(
+        F.to_date("event_time").alias("report_date"), "machine"
+    ).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(~excluded_user("user_name", settings.excluded_users)).alias("_kept"),
     )
+    days = daily.select("report_date").distinct()
+    counts = roster.join(daily, "machine", "left_semi", ["machine"])
     grid = roster_calendar(days, roster)
     cov = grid.join(counts, ["report_date", "machine"], "left")
     coverage = (

@@ -100,8 +100,16 @@ def largest_machine_day(scoped: DataFrame) -> int:
     return int(n or 0)
 
 
-def auto_sequence(scoped: DataFrame, hot_key_rows: int | None = None, chunk_seconds: float = 3600.0):
-    """Windows unless some machine-day is too large for one task."""
+def auto_sequence(
+    scoped: DataFrame, hot_key_rows: int | None = None, chunk_seconds: float = 3600.0, source: DataFrame | None = None
+):
+    """Windows unless some machine-day is too large for one task.
+
+    ``source`` is the unfiltered input (a Parquet scan whose row count comes from file
+    footers); no machine-day can exceed it, so a small input needs no grouping.
+    """
     conf = scoped.sparkSession.conf.get("spark.toolpath.hotKeyRows", None)
     limit = hot_key_rows if hot_key_rows is not None else int(conf) if conf else DEFAULT_HOT_KEY_ROWS
+    if (source if source is not None else scoped).limit(limit + 1).count() <= limit:
+        return WINDOW
     return ChunkedSequence(chunk_seconds) if largest_machine_day(scoped) > limit else WINDOW

@@ -42,7 +42,7 @@ class MotionPlan:
 
     @cached_property
     def sequence(self):
-        return self._sequence if self._sequence is not None else sequencing.auto_sequence(self.scoped)
+        return self._sequence if self._sequence is not None else sequencing.auto_sequence(self.scoped, source=self.events)
 
     @cached_property
     def ordered(self) -> DataFrame:

@@ -60,10 +60,10 @@ def write_by_date(
     stale = sorted(d for d in dates if d.isoformat() in existing_partitions(spark, path, partition_col))
     if stale:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    # Range partitions on (date, first sort key): sampled boundaries balance the tasks
-    # (a heavy date is split over several writers) and each writer covers a contiguous
-    # key range, so a date gets few, sorted files.
-    out = df.repartitionByRange(partition_col, *(sort_within or [])[:1])
+    # Rebalance on the date: adaptive execution splits oversized partitions (a heavy
+    # date is spread over several writers) and merges small ones from the measured
+    # shuffle sizes, so files are of a reasonable size without a sampling pass.
+    out = df.hint("rebalance", partition_col)
     if sort_within:
         out = out.sortWithinPartitions(partition_col, *sort_within)
     (
