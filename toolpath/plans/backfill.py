@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from toolpath.functions.exprs import KEY
+from toolpath.functions.joins import Dimension
 from toolpath.operators import cycles, reports, runs
 from toolpath.plans import calendar
 from toolpath.plans.motion import MotionPlan
@@ -213,9 +214,9 @@ def upsert_totals(existing: DataFrame, recomputed: DataFrame, dates: DataFrame)
     Keys of those dates are replaced or inserted, and keys of those dates that no
     longer occur are deleted; all other dates keep their rows.
     """
-    d = dates.select("report_date").distinct()
-    kept = existing.join(F.broadcast(d), "report_date", "left_anti")
-    fresh = recomputed.join(F.broadcast(d), "report_date", "left_semi")
+    d = Dimension(dates.select("report_date").distinct())
+    kept = d.join(existing, "report_date", "left_anti")
+    fresh = d.join(recomputed, "report_date", "left_semi")
     return kept.unionByName(fresh.select(*existing.columns))
 
 
@@ -238,11 +239,10 @@ def restate_late_days(events: DataFrame, roster: DataFrame, settings: Settings,
     """
     cut = ledger.groupBy("report_date").agg(F.to_date(F.max("recorded_at")).alias("_cut"))
     ev = events.withColumn("_day", F.to_date("event_time"))
-    snap = ev.join(F.broadcast(cut.withColumnRenamed("report_date", "_day")), "_day", "inner").filter(
-        F.col("batch_date") <= F.col("_cut")
-    )
+    cuts = Dimension(cut.withColumnRenamed("report_date", "_day"))
+    snap = cuts.join(ev, "_day", "inner").filter(F.col("batch_date") <= F.col("_cut"))
     snap = snap.drop("_day", "_cut")
-    current = ev.join(F.broadcast(cut.select(F.col("report_date").alias("_day"))), "_day", "left_semi").drop("_day")
+    current = cuts.join(ev, "_day", "left_semi", ["_day"]).drop("_day")
     old = totals_for(MotionPlan(snap, roster, settings))
     new = totals_for(MotionPlan(current, roster, settings))
     o = old.select(

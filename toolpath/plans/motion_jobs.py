@@ -95,12 +95,10 @@ def state_runs(spark: SparkSession, root: str) -> DataFrame:
 def coordinate_resets(spark: SparkSession, root: str) -> DataFrame:
     """Steps judged to be manual coordinate resets, with raw (unmasked) positions."""
     p = _plan(spark, root)
-    raw = steps.step_velocity(steps.step_deltas(p.paired))
-    classified = p.steps.select(*STEP_KEY, "jump_stop")
-    return (
-        raw.join(classified, list(STEP_KEY))
-        .filter("jump_stop")
-        .select(*STEP_KEY, "start_time", "end_time", "x_start", "y_start", "x_end", "y_end", "x_vel", "y_vel")
+    s = steps.step_velocity(steps.step_deltas(p.paired))
+    s = steps.jump_stops(steps.gap_stops(s, p.settings.max_gap_s), p.settings.max_speed)
+    return s.filter("jump_stop").select(
+        *STEP_KEY, "start_time", "end_time", "x_start", "y_start", "x_end", "y_end", "x_vel", "y_vel"
     )
 
 
