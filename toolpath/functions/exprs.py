@@ -33,15 +33,37 @@ def r2(c: str | Column) -> Column:
     return round_even(c, 2)
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds between two wall-clock timestamps.
+
+    Subtracting two zone-less timestamps gives a day-time interval, which is plain
+    arithmetic; unlike ``timestamp_diff`` it does not depend on the session time zone
+    (which would add or drop an hour across a daylight-saving change).
+    """
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(24,6)")
+    return (seconds * F.lit(1000000)).cast("long")
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed seconds between two wall-clock timestamps, microseconds kept."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1e6)
+    return micros_between(start, end) / F.lit(1e6)
 
 
 def milli_minutes(start: str | Column, end: str | Column) -> Column:
     """Duration in thousandths of a minute, rounded half to even (exact)."""
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
-    return F.rint(micros / F.lit(60000.0)).cast("long")
+    return F.rint(micros_between(start, end) / F.lit(60000.0)).cast("long")
+
+
+def truncate_hour(ts: str | Column) -> Column:
+    """A wall-clock timestamp cut to its hour, from its fields (no time-zone conversion)."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def truncate_minute(ts: str | Column) -> Column:
+    """A wall-clock timestamp cut to its minute, from its fields (no time-zone conversion)."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
 
 
 def mmin_to_min(c: str | Column) -> Column:

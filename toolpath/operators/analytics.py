@@ -17,12 +17,14 @@ from toolpath.functions.exprs import (
     excluded_user,
     is_moving,
     is_stop,
+    micros_between,
     milli_minutes,
     mmin_mean_round2,
     mmin_round2,
     mmin_to_min,
     program_label,
     round_even,
+    truncate_hour,
     week_start,
 )
 from toolpath.functions.joins import as_dimension
@@ -206,7 +208,7 @@ def approx_gap_quantiles(steps: DataFrame, max_gap_s: float, accuracy: int = 100
 def closed_stops(intervals: DataFrame) -> DataFrame:
     """Closed intervals with velocity exactly 0, with their length in microseconds."""
     i = intervals.filter(F.col("end_time").isNotNull() & (F.col("vel") == 0))
-    return i.withColumn("_us", F.timestamp_diff("MICROSECOND", "start_time", "end_time"))
+    return i.withColumn("_us", micros_between("start_time", "end_time"))
 
 
 STOP_BINS = ((10, "<10s"), (60, "10s-1m"), (300, "1-5m"), (1800, "5-30m"))
@@ -252,14 +254,14 @@ def hourly_utilisation(intervals: DataFrame) -> DataFrame:
     """Moving and stopped seconds per machine, day and clock hour, cutting intervals at each hour."""
     i = intervals.filter(F.col("end_time").isNotNull())
     hours = F.sequence(
-        F.date_trunc("hour", "start_time").cast("timestamp_ntz"),
-        F.date_trunc("hour", "end_time").cast("timestamp_ntz"),
+        truncate_hour("start_time"),
+        truncate_hour("end_time"),
         F.expr("INTERVAL 1 HOUR"),
     )
     p = i.select(*KEY, "start_time", "end_time", "vel", F.explode(hours).alias("_h"))
     lo = F.greatest("start_time", "_h")
     hi = F.least("end_time", F.col("_h") + F.expr("INTERVAL 1 HOUR"))
-    p = p.withColumn("_us", F.timestamp_diff("MICROSECOND", lo, hi)).filter(F.col("_us") > 0)
+    p = p.withColumn("_us", micros_between(lo, hi)).filter(F.col("_us") > 0)
     g = p.groupBy(*KEY, F.hour("_h").alias("hour")).agg(
         F.coalesce(F.sum(F.when(is_moving("vel"), F.col("_us"))), F.lit(0)).alias("_m"),
         F.coalesce(F.sum(F.when(is_stop("vel"), F.col("_us"))), F.lit(0)).alias("_s"),

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolpath.functions.exprs import KEY, clock_hm, excluded_user, is_moving, mmin_round2, program_label
+from toolpath.functions.exprs import (
+    KEY,
+    clock_hm,
+    excluded_user,
+    is_moving,
+    mmin_round2,
+    program_label,
+    truncate_minute,
+)
 from toolpath.functions.joins import as_dimension, frame, join_dimension
 from toolpath.operators.sequence import WINDOW
 from toolpath.settings import Settings
@@ -111,7 +119,7 @@ def position_series(ordered: DataFrame) -> DataFrame:
 
 def position_series_downsampled(ordered: DataFrame) -> DataFrame:
     """One point per machine and wall-clock minute: the minute's first position."""
-    o = ordered.withColumn("minute", F.date_trunc("minute", "event_time").cast("timestamp_ntz"))
+    o = ordered.withColumn("minute", truncate_minute("event_time"))
     return o.groupBy(*KEY, "minute").agg(
         F.min_by("x_pos", "step_no").alias("x_pos"),
         F.min_by("y_pos", "step_no").alias("y_pos"),

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolpath.functions.exprs import KEY
+from toolpath.functions.exprs import KEY, micros_between
 
 # Rows of the largest machine-day above which the chunked strategy is used.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -55,7 +55,7 @@ class ChunkedSequence:
         self.chunk_us = int(chunk_seconds * 1e6)
 
     def _chunk(self, time_col: str) -> Column:
-        since_midnight = F.timestamp_diff("MICROSECOND", F.col("report_date").cast("timestamp_ntz"), F.col(time_col))
+        since_midnight = micros_between(F.col("report_date").cast("timestamp_ntz"), F.col(time_col))
         return F.floor(since_midnight / F.lit(self.chunk_us)).cast("long")
 
     def _offsets(self, df: DataFrame, amount: Column) -> DataFrame:
