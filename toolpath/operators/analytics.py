@@ -434,3 +434,25 @@ def fleet_daily_utilisation(totals: DataFrame, figures: DataFrame) -> DataFrame:
         mmin_round2("_o").alias("operation_min"), mmin_round2("_m").alias("motion_min"),
         mmin_round2("_s").alias("stop_min"), "n_cycles",
     )
+
+
+def machine_day_load(scoped: DataFrame) -> DataFrame:
+    """Rows per scoped machine-day, its share of all scoped rows, and its rank by size.
+
+    Sizes the keys every motion window partitions by: the largest machine-days decide
+    whether the chunked sequence strategy is needed. The total is one scalar; the rank
+    is per calendar day (a machine-day's rank among that day's machines).
+    """
+    g = scoped.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+    ).checkpoint(eager=True)
+    total = g.agg(F.sum("events")).first()[0] or 0
+    w = Window.partitionBy("report_date").orderBy(F.col("events").desc(), F.col("machine").asc())
+    return g.select(
+        *KEY, "events",
+        (F.col("events") / F.lit(float(total) if total else None)).alias("share_of_log"),
+        F.row_number().over(w).alias("day_rank"),
+        "first_event", "last_event",
+    )

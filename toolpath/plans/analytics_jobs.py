@@ -127,3 +127,7 @@ def weekly_machine_utilisation(spark: SparkSession, root: str) -> DataFrame:
 def fleet_daily_utilisation(spark: SparkSession, root: str) -> DataFrame:
     p = _plan(spark, root)
     return analytics.fleet_daily_utilisation(p.totals, p.figures)
+
+
+def machine_day_load(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.machine_day_load(_plan(spark, root).scoped)

@@ -206,5 +206,13 @@ FROM w
 SELECT c.report_date, c.machines, c.active, c.idle, c.only_excluded,
        {r2('s.o')} AS operation_min, {r2('s.m')} AS motion_min, {r2('s.s')} AS stop_min, s.n_cycles
 FROM c LEFT JOIN s USING (report_date)
+""",
+    "machine_day_load": MOTION_CHAIN + """
+, g AS (SELECT machine, report_date, count(*) AS events, min(event_time) AS first_event, max(event_time) AS last_event
+        FROM scoped GROUP BY machine, report_date)
+SELECT machine, report_date, events, events / (SELECT sum(events) FROM g) AS share_of_log,
+       CAST(row_number() OVER (PARTITION BY report_date ORDER BY events DESC, machine) AS INTEGER) AS day_rank,
+       first_event, last_event
+FROM g
 """,
 }
