@@ -40,8 +40,10 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     arithmetic; unlike ``timestamp_diff`` it does not depend on the session time zone
     (which would add or drop an hour across a daylight-saving change).
     """
-    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(24,6)")
-    return (seconds * F.lit(1000000)).cast("long")
+    # decimal(18,6) keeps Spark's compact (long) decimal form; as a double times 1e6 it is
+    # an exact whole number of microseconds for spans up to centuries.
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(18,6)")
+    return F.rint(seconds.cast("double") * F.lit(1e6)).cast("long")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -22,7 +22,7 @@ from toolpath.operators import cycles, reports, runs
 from toolpath.plans import calendar
 from toolpath.plans.motion import MotionPlan
 from toolpath.settings import Settings
-from toolpath.sources.store import _hadoop_path_exists, read_store, write_by_date
+from toolpath.sources.store import path_exists, read_store, write_by_date
 
 LEDGER_SCHEMA = "report_date date, recorded_at timestamp_ntz, has_data boolean"
 TOTALS_SCHEMA = (
@@ -139,7 +139,7 @@ def ledger_path(root: str) -> str:
 def open_ledger(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
     """The store's ledger; on first use it is seeded with ``initial`` (no has_data)."""
     path = ledger_path(root)
-    if not _hadoop_path_exists(spark, path):
+    if not path_exists(spark, path):
         seed = initial.select("report_date", "recorded_at", F.lit(None).cast("boolean").alias("has_data"))
         seed.write.mode("append").parquet(path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)

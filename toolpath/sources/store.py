@@ -17,7 +17,8 @@ from pyspark.storagelevel import StorageLevel
 MAX_CLEARED_DATES = 100_000
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, asked of the cluster's file system (no Spark job)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -26,7 +27,7 @@ def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
 
 def existing_partitions(spark: SparkSession, path: str, partition_col: str = "report_date") -> set[str]:
     """Partition values present as folders of a table (a file listing, no Spark job)."""
-    if not _hadoop_path_exists(spark, path):
+    if not path_exists(spark, path):
         return set()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -86,7 +87,7 @@ def write_by_date(
 
 def read_store(spark: SparkSession, path: str, schema: StructType, columns: list[str] | None = None) -> DataFrame:
     """Reads a stored table back with its declared schema; an absent table is empty."""
-    if not _hadoop_path_exists(spark, path):
+    if not path_exists(spark, path):
         df = spark.createDataFrame([], schema)
     else:
         df = spark.read.schema(schema).parquet(path)
