@@ -3,7 +3,7 @@
 import pytest
 
 from compare import data_dir
-from toolpath.operators import reports
+from toolpath.operators import analytics, reports
 from toolpath.operators.sequence import WINDOW, ChunkedSequence, auto_sequence
 from toolpath.plans.motion import MotionPlan
 from toolpath.sources.tables import Plant
@@ -28,6 +28,8 @@ def test_chunked_equals_window(spark, scale):
     _same(w.report_intervals.select(*cols), c.report_intervals.select(*cols))
     _same(reports.velocity_series(w.intervals, WINDOW), reports.velocity_series(c.intervals, c.sequence))
     _same(w.totals, c.totals)
+    _same(analytics.feed_override_summary(w.ordered, WINDOW), analytics.feed_override_summary(c.ordered, c.sequence))
+    _same(analytics.program_changeovers(w.cycles, WINDOW), analytics.program_changeovers(c.cycles, c.sequence))
 
 
 def test_auto_picks_chunks_only_for_a_hot_machine_day(spark):

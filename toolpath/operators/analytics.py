@@ -28,7 +28,7 @@ from toolpath.functions.exprs import (
     week_start,
 )
 from toolpath.functions.joins import as_dimension
-from toolpath.operators.steps import machine_day_window
+from toolpath.operators.sequence import WINDOW
 from toolpath.settings import Settings
 
 # -- raw log ----------------------------------------------------------------------------
@@ -145,11 +145,12 @@ def approx_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 # -- scoped events and steps -----------------------------------------------------------------
 
 
-def feed_override_summary(ordered: DataFrame) -> DataFrame:
+def feed_override_summary(ordered: DataFrame, seq=WINDOW) -> DataFrame:
     """Feed-rate override use per machine-day: range, mean, share off 100 % and changes."""
     fro = F.col("fro")
-    prev = F.lag("fro").over(machine_day_window("step_no"))
-    o = ordered.withColumn("_changed", fro.isNotNull() & prev.isNotNull() & (fro != prev))
+    o = seq.shift(ordered, "step_no", {"_prev": "fro"}, -1)
+    prev = F.col("_prev")
+    o = o.withColumn("_changed", fro.isNotNull() & prev.isNotNull() & (fro != prev))
     return o.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(fro.isNull()).alias("fro_null"),
@@ -364,10 +365,9 @@ def program_cycle_trend(cycles: DataFrame) -> DataFrame:
     )
 
 
-def program_changeovers(cycles: DataFrame) -> DataFrame:
+def program_changeovers(cycles: DataFrame, seq=WINDOW) -> DataFrame:
     """Cycles whose program differs (null-safely) from the previous cycle's."""
-    prev = F.lag("g_code").over(machine_day_window("cycle_id"))
-    c = cycles.withColumn("from_g_code", prev)
+    c = seq.shift(cycles, "cycle_id", {"from_g_code": "g_code"}, -1)
     return c.filter((F.col("cycle_id") > 0) & ~F.col("g_code").eqNullSafe(F.col("from_g_code"))).select(
         *KEY, "cycle_id", "from_g_code", F.col("g_code").alias("to_g_code"), "start_time"
     )

@@ -51,7 +51,8 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_override_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.feed_override_summary(_plan(spark, root).ordered)
+    p = _plan(spark, root)
+    return analytics.feed_override_summary(p.ordered, p.sequence)
 
 
 def machine_day_span(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +109,8 @@ def program_cycle_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def program_changeovers(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.program_changeovers(_plan(spark, root).cycles)
+    p = _plan(spark, root)
+    return analytics.program_changeovers(p.cycles, p.sequence)
 
 
 def top_machines_by_motion(spark: SparkSession, root: str) -> DataFrame:
