@@ -242,10 +242,18 @@ def approx_stop_duration_percentiles(intervals: DataFrame, accuracy: int = 10000
 
 
 def longest_stops(rep: DataFrame, k: int = 5) -> DataFrame:
-    """The k longest closed stops of each machine-day (a top-k report)."""
-    s = closed_stops(rep)
-    w = Window.partitionBy(*KEY).orderBy(F.col("_us").desc(), F.col("start_time").asc())
-    r = s.withColumn("stop_rank", F.row_number().over(w)).filter(F.col("stop_rank") <= k)
+    """The k longest closed stops of each machine-day (a top-k report).
+
+    Two steps keep a machine-day with very many stops off a single task: the k longest
+    of each clock hour first, then the day's k longest among those at most 24 * k
+    candidates. The order (length, then start time) is total, so the result is exact.
+    """
+    s = closed_stops(rep).withColumn("_hour", F.hour("start_time"))
+    order = [F.col("_us").desc(), F.col("start_time").asc()]
+    per_hour = Window.partitionBy(*KEY, "_hour").orderBy(*order)
+    cand = s.withColumn("_r", F.row_number().over(per_hour)).filter(F.col("_r") <= k)
+    w = Window.partitionBy(*KEY).orderBy(*order)
+    r = cand.withColumn("stop_rank", F.row_number().over(w)).filter(F.col("stop_rank") <= k)
     return r.select(
         *KEY, "stop_rank", "interval_id", "start_time", "end_time", "dur_min", "user_name", "g_code"
     )
