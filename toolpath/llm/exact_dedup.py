@@ -58,7 +58,12 @@ class DigestIndex:
             "text-digests",
         )
         first = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id"))["doc_id"]
-        batch = signatures.groupBy("digest").agg(first.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        # Written out, or Spark would move the anti-join below the aggregate and send every copy
+        # of a frequent text to one task.
+        batch = stage(
+            signatures.groupBy("digest").agg(first.alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+            "batch-digests",
+        )
         unseen = batch.join(self.rows().hint("merge"), "digest", "left_anti").select("digest", "keep_id")
         unseen.repartition(self.buckets, "digest").write.insertInto(self.table)
         # Written out so that both sides of the last join are plain shuffles: Spark can then
