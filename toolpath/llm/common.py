@@ -44,3 +44,22 @@ def ascii_lower(text: Column) -> Column:
 def share(column: str, parts: int) -> Column:
     """A row's remainder from 0 to ``parts`` - 1, fixed by crc32 of the id written as text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def bounded_sample(rows: DataFrame, label: str, per_label: int) -> "pandas.DataFrame":
+    """About ``per_label`` rows of each label (all, if there are fewer), picked by a hash of text and id.
+
+    For fitting classifiers: the caller's columns must be of bounded size. Labels must be few.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    kept = F.lit(False)
+    for value, n in counts.items():
+        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)) < per_label
+        kept = kept | ((F.col(label) == F.lit(value)) & draw)
+    return rows.where(kept).toPandas()
+
+
+def excerpt(size: int) -> Column:
+    """Up to ``size`` characters from anywhere in a text, for training samples."""
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - size, F.lit(0)) + 1) + 1
+    return F.substring("text", start.cast("int"), F.lit(size))
