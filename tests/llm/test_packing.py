@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from compare import data_dir
 from toolpath.llm.packing import Encoder, document_packs, pack_documents, pack_histogram
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-WHOLE, BY_WORD = Tokenizer.from_file(PATH), Encoder(PATH)
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+WHOLE, RANKS = Tokenizer.from_file(PATH.replace(".tiktoken", ".json")), Encoder(PATH)
 
 
 def ids(text):
@@ -23,8 +23,8 @@ def ids(text):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "a", "don't", "É", "7", "...", "<|endoftext|>", "\xa0", "\x1c", "🙂", "word"])).map("".join))
-def test_words_encode_as_the_whole_text(text):
-    assert BY_WORD.encode(text) == np.array(ids(text), "<u4").tobytes()
+def test_rank_file_gives_the_ids_of_the_full_tokenizer(text):
+    assert RANKS.encode(text) == np.array(ids(text), "<u4").tobytes()
 
 
 def check(rows, documents, length):

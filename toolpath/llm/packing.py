@@ -11,8 +11,8 @@ particular order between them. An empty table gives no sequences. Further column
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import struct
 import zlib
 from collections import defaultdict
@@ -28,45 +28,28 @@ from toolpath.sources.tables import read_table
 
 LENGTH = 2048
 END_ID = 1
-CACHE_ENTRIES = 300_000
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class Encoder:
-    """Token ids as little-endian 32-bit numbers, remembering the ids of frequent words.
+    """Token ids as little-endian 32-bit numbers.
 
-    A byte-level vocabulary never joins a word to the blank after it, so a text can be encoded word
-    by word, each with the single blank before it.
+    Reads the rank file of a byte-level vocabulary. The end-of-text string in a text gets its own id.
     """
 
-    DOUBLE_SPACE = re.compile(r"\s\s")
-    SINGLE_BLANK = re.compile(r"(?<=\S)(?= \S)")
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def words(self, text: str) -> list[str]:
-        if self.DOUBLE_SPACE.search(text):
-            return self.SINGLE_BLANK.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = {"<|endoftext|>": len(ranks)}
+        self.encoding = tiktoken.Encoding("packing", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        words = self.words(text)
-        new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > CACHE_ENTRIES:
-            self.known.clear()
-            new = set(words)
-        if new:
-            new = list(new)
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return b"".join(map(self.known.__getitem__, words))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
