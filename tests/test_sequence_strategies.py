@@ -21,7 +21,7 @@ def test_chunked_equals_window(spark, scale):
     s = plant.settings()
     # Ten-minute chunks put many chunk boundaries inside every machine-day.
     w = MotionPlan(plant.events, plant.roster, s, WINDOW)
-    c = MotionPlan(plant.events, plant.roster, s, ChunkedSequence(600))
+    c = MotionPlan(plant.events, plant.roster, s, ChunkedSequence(600, chunk_rows=50))
     _same(w.steps.select(*sorted(w.steps.columns)), c.steps.select(*sorted(w.steps.columns)))
     _same(w.intervals, c.intervals.select(*w.intervals.columns))
     cols = sorted(w.report_intervals.columns)

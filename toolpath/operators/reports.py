@@ -16,6 +16,7 @@ from toolpath.functions.exprs import (
 )
 from toolpath.functions.joins import as_dimension, frame, join_dimension
 from toolpath.operators.sequence import WINDOW
+from toolpath.session import shared_folder
 from toolpath.settings import Settings
 
 TOTAL_COLUMNS = (
@@ -24,11 +25,6 @@ TOTAL_COLUMNS = (
 )
 
 
-def days_with_data(events: DataFrame) -> DataFrame:
-    """Calendar days on which any row was logged (any machine, user or roster status)."""
-    return events.filter(F.col("event_time").isNotNull()).select(F.to_date("event_time").alias("report_date")).distinct()
-
-
 def roster_calendar(days: DataFrame, roster: DataFrame) -> DataFrame:
     """Every roster machine on every given day.
 
@@ -50,16 +46,17 @@ def roster_calendar(days: DataFrame, roster: DataFrame) -> DataFrame:
 def machine_coverage(events: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
     """For each day with data and roster machine: active, only_excluded or no_events.
 
-    One aggregate per (day, machine) over all timed rows serves both the days with
-    data and the roster machines' counts, so the log is scanned once for coverage.
+    The log is read once: its counts by day and machine are stored, and the span of days, the
+    days with data and the roster machines' counts all come from them.
     """
     roster = as_dimension(roster)
+    shared_folder(events.sparkSession)
     daily = events.filter(F.col("event_time").isNotNull()).groupBy(
         F.to_date("event_time").alias("report_date"), "machine"
     ).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(~excluded_user("user_name", settings.excluded_users)).alias("_kept"),
-    )
+    ).checkpoint()
     days = daily.select("report_date").distinct()
     counts = roster.join(daily, "machine", "left_semi", ["machine"])
     grid = roster_calendar(days, roster)

@@ -10,11 +10,11 @@ a running sum. Two strategies provide them:
     machine-day is of ordinary size.
 
 ``ChunkedSequence``
-    For a machine-day too large for one task. Rows are split into time chunks of the
-    day (``chunk_seconds`` wide). Positions and running sums are computed per chunk and
-    shifted by the totals of the earlier chunks, which come from one small summary row
-    per chunk; neighbours are equi-joins on (machine, report_date, position ± k), which
-    hash-distribute on a unique key. No task ever holds a whole machine-day.
+    For a machine-day too large for one task. Rows are numbered within short stretches of
+    time, then chunks of equal row count serve every later step. Positions and running sums are
+    computed per chunk and shifted by the totals of the earlier chunks, which come from one small
+    summary row per chunk; neighbours are found within the chunk, to which the rows just
+    across its edge are added. No task ever holds a whole machine-day.
 
 ``auto_sequence`` picks one from the largest machine-day's row count.
 """
@@ -51,44 +51,45 @@ class WindowSequence:
 class ChunkedSequence:
     name = "chunked"
 
-    def __init__(self, chunk_seconds: float = 3600.0):
+    def __init__(self, chunk_seconds: float = 60.0, chunk_rows: int = 500_000):
         self.chunk_us = int(chunk_seconds * 1e6)
+        self.chunk_rows = chunk_rows
 
-    def _chunk(self, time_col: str) -> Column:
-        since_midnight = micros_between(F.col("report_date").cast("timestamp_ntz"), F.col(time_col))
-        return F.floor(since_midnight / F.lit(self.chunk_us)).cast("long")
+    def _add_earlier(self, df: DataFrame, amount: Column, local: str, out: str) -> DataFrame:
+        """``out`` = ``local`` plus the total of ``amount`` over all earlier chunks of the machine-day.
 
-    def _offsets(self, df: DataFrame, amount: Column) -> DataFrame:
-        """Per (machine-day, chunk): the total of ``amount`` over all earlier chunks."""
-        totals = df.groupBy(*KEY, "_chunk").agg(F.sum(amount).alias("_total"))
+        The rows are checkpointed, since both the totals and the result are made from them.
+        """
+        df = df.withColumn("_amount", amount).checkpoint()
+        totals = df.groupBy(*KEY, "_chunk").agg(F.sum("_amount").alias("_total"))
         earlier = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        return totals.select(*KEY, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+        offsets = totals.select(*KEY, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+        d = df.join(offsets, [*KEY, "_chunk"], "left").withColumn(out, F.col(local) + F.col("_offset"))
+        return d.drop("_chunk", "_amount", "_offset", *([local] if local != out else []))
 
     def number(self, df: DataFrame, order: list[str], out: str, time_col: str) -> DataFrame:
-        d = df.withColumn("_chunk", self._chunk(time_col))
-        local = Window.partitionBy(*KEY, "_chunk").orderBy(*order)
-        d = d.withColumn("_local", F.row_number().over(local))
-        offsets = self._offsets(d, F.lit(1))
-        d = d.join(offsets, [*KEY, "_chunk"], "left")
-        return d.withColumn(out, (F.col("_local") + F.col("_offset")).cast("long")).drop("_chunk", "_local", "_offset")
+        since_midnight = micros_between(F.col("report_date").cast("timestamp_ntz"), F.col(time_col))
+        d = df.withColumn("_chunk", F.floor(since_midnight / F.lit(self.chunk_us)).cast("long"))
+        d = d.withColumn("_local", F.row_number().over(Window.partitionBy(*KEY, "_chunk").orderBy(*order)))
+        return self._add_earlier(d, F.lit(1), "_local", out).withColumn(out, F.col(out).cast("long"))
+
+    def _row_chunk(self, id_col: str) -> Column:
+        return F.floor((F.col(id_col) - 1) / F.lit(self.chunk_rows)).cast("long")
 
     def shift(self, df: DataFrame, id_col: str, cols: dict[str, str | Column], k: int) -> DataFrame:
-        src = df.select(
-            *KEY, (F.col(id_col) - F.lit(k)).alias(id_col),
-            *[(F.col(c) if isinstance(c, str) else c).alias(out) for out, c in cols.items()],
-        )
-        return df.join(src, [*KEY, id_col], "left")
+        """A row near a chunk's edge is also dealt to the chunk that looks for it, and dropped afterwards."""
+        own, wanted_by = self._row_chunk(id_col), F.floor((F.col(id_col) - 1 - k) / F.lit(self.chunk_rows)).cast("long")
+        d = df.withColumn("_own", own).withColumn("_chunk", F.explode(F.array_distinct(F.array(own, wanted_by))))
+        w = Window.partitionBy(*KEY, "_chunk").orderBy(id_col)
+        fn = F.lead if k > 0 else F.lag
+        d = d.withColumns({out: fn(src, abs(k)).over(w) for out, src in cols.items()})
+        return d.where("_own = _chunk").drop("_own", "_chunk")
 
     def running_sum(self, df: DataFrame, value: str | Column, id_col: str, out: str, time_col: str) -> DataFrame:
         v = F.col(value) if isinstance(value, str) else value
-        d = df.withColumn("_chunk", self._chunk(time_col)).withColumn("_v", v)
-        local = Window.partitionBy(*KEY, "_chunk").orderBy(id_col).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        d = d.withColumn("_local", F.sum("_v").over(local))
-        offsets = self._offsets(d, F.col("_v"))
-        d = d.join(offsets, [*KEY, "_chunk"], "left")
-        return d.withColumn(out, F.col("_local") + F.col("_offset")).drop("_chunk", "_local", "_offset", "_v")
+        d = df.withColumn("_chunk", self._row_chunk(id_col)).withColumn("_v", v)
+        local = Window.partitionBy(*KEY, "_chunk").orderBy(id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._add_earlier(d.withColumn("_local", F.sum("_v").over(local)), F.col("_v"), "_local", out).drop("_v")
 
 
 WINDOW = WindowSequence()
@@ -100,16 +101,8 @@ def largest_machine_day(scoped: DataFrame) -> int:
     return int(n or 0)
 
 
-def auto_sequence(
-    scoped: DataFrame, hot_key_rows: int | None = None, chunk_seconds: float = 3600.0, source: DataFrame | None = None
-):
-    """Windows unless some machine-day is too large for one task.
-
-    ``source`` is the unfiltered input (a Parquet scan whose row count comes from file
-    footers); no machine-day can exceed it, so a small input needs no grouping.
-    """
+def auto_sequence(scoped: DataFrame, hot_key_rows: int | None = None):
+    """Windows unless some machine-day is too large for one task."""
     conf = scoped.sparkSession.conf.get("spark.toolpath.hotKeyRows", None)
     limit = hot_key_rows if hot_key_rows is not None else int(conf) if conf else DEFAULT_HOT_KEY_ROWS
-    if (source if source is not None else scoped).limit(limit + 1).count() <= limit:
-        return WINDOW
-    return ChunkedSequence(chunk_seconds) if largest_machine_day(scoped) > limit else WINDOW
+    return ChunkedSequence() if largest_machine_day(scoped) > limit else WINDOW

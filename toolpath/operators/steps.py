@@ -21,10 +21,6 @@ def machine_day_window(order: str | list[str]):
     return Window.partitionBy(*KEY).orderBy(*order)
 
 
-def running(order: str | list[str]):
-    return machine_day_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def with_report_date(events: DataFrame) -> DataFrame:
     """Adds the calendar day of each event and drops rows without a time."""
     return events.filter(F.col("event_time").isNotNull()).withColumn("report_date", F.to_date("event_time"))

@@ -8,14 +8,9 @@ are overwritten with an empty file set, so they do not keep stale rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
-# Hard cap on the dates of one write; a run covers a calendar range of dates, never
-# a data-sized set.
-MAX_CLEARED_DATES = 100_000
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, asked of the cluster's file system (no Spark job)."""
@@ -56,9 +51,8 @@ def write_by_date(
     """
     spark = df.sparkSession
     dates = sorted(set(dates or []))
-    if len(dates) > MAX_CLEARED_DATES:
-        raise ValueError("too many dates in one write")
-    stale = sorted(d for d in dates if d.isoformat() in existing_partitions(spark, path, partition_col))
+    stored = existing_partitions(spark, path, partition_col) if dates else set()
+    stale = [d for d in dates if d.isoformat() in stored]
     if stale:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     # Rebalance on the date: adaptive execution splits oversized partitions (a heavy
@@ -92,22 +86,3 @@ def read_store(spark: SparkSession, path: str, schema: StructType, columns: list
     else:
         df = spark.read.schema(schema).parquet(path)
     return df.select(*(columns or schema.fieldNames()))
-
-
-def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    w = df.write.mode("append")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.parquet(path)
-
-
-def dates_frame(spark: SparkSession, dates: list, name: str = "report_date") -> DataFrame:
-    return spark.createDataFrame([(d,) for d in dates], f"{name} date")
-
-
-def none_dates(spark: SparkSession, name: str = "report_date") -> DataFrame:
-    return spark.createDataFrame([], f"{name} date")
-
-
-def max_date(df: DataFrame, c: str = "report_date"):
-    return df.agg(F.max(c)).first()[0]
