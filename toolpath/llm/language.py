@@ -6,7 +6,8 @@ the language. Embeddings and softmax are trained together by stochastic gradient
 For scoring, both are multiplied into one table of logits per hashed run.
 
 A temperature fitted on other documents makes the scores probabilities. A text is rejected when it
-has no letter, or when its score is lower than that of all but ``REJECT_SHARE`` of known text.
+has no letter, or when it is long enough to tell (``REJECT_RUNS`` runs) and still scores lower than all
+but ``REJECT_SHARE`` of known text. No text is rejected for being short.
 
 Only the fit uses a sample: ``PER_LANGUAGE`` documents a language, ``EXCERPT`` characters of each.
 Every text is scored whole. Null texts and texts without letters get language ``und`` and score 0;
@@ -34,6 +35,7 @@ LENGTHS = (2, 3, 4)
 EPOCHS = 5
 RATE = 0.5
 REJECT_SHARE = 0.0005
+REJECT_RUNS = 300
 PIECE = 1 << 20
 FOLDS = 4
 UNKNOWN = "und"
@@ -74,21 +76,22 @@ class LanguageModel:
     temperature: float = 1.0
     reject_below: float = 0.0
 
-    def average(self, text: str) -> np.ndarray | None:
-        """Mean logits of a whole text, taken piece by piece; None if it has no letter."""
+    def average(self, text: str) -> tuple[np.ndarray, int]:
+        """Mean logits of a whole text, taken piece by piece, and its number of runs."""
         total, n = np.zeros(self.logits.shape[1]), 0
         for i in range(0, len(text), PIECE):
             found = subwords(text[i : i + PIECE])
             total += np.bincount(found, minlength=len(self.logits)) @ self.logits if len(found) > 1 << 14 else self.logits[found].sum(axis=0)
             n += len(found)
-        return total / n if n else None
+        return total / max(n, 1), n
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        mean = self.average(text or "") if self.languages else None
-        if mean is None:
-            return UNKNOWN, 0.0
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, probability, and whether the text is rejected."""
+        mean, n = self.average(text or "") if self.languages else (None, 0)
+        if not n:
+            return UNKNOWN, 0.0, True
         p = softmax(mean / self.temperature)
-        return self.languages[int(p.argmax())], float(p.max())
+        return self.languages[int(p.argmax())], float(p.max()), bool(n >= REJECT_RUNS and p.max() < self.reject_below)
 
 
 def train_embeddings(texts: list[str], y: np.ndarray, classes: int, seed: int = 0) -> np.ndarray:
@@ -127,7 +130,7 @@ def fit_language(documents: DataFrame) -> LanguageModel:
     texts = list(sample["text"])
     fitted = np.arange(len(y)) % 5 != 0
     model = LanguageModel(languages, train_embeddings([t for t, f in zip(texts, fitted) if f], y[fitted], len(languages)))
-    others = [(m, label) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t)) is not None]
+    others = [(m[0], label) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t))[1]]
     if others:
         means, truth = np.stack([m for m, _ in others]), np.array([label for _, label in others])
         chosen = np.arange(len(truth)), truth
@@ -145,7 +148,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             found = [model.predict(t) for t in batch.column(1).to_pylist()]
             names, scores = pa.array([f[0] for f in found], pa.string()), np.array([f[1] for f in found], float)
-            rejected = pa.array([f[0] == UNKNOWN or f[1] < model.reject_below for f in found], pa.bool_())
+            rejected = pa.array([f[2] for f in found], pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), names, pa.array(scores), rejected], ["doc_id", "lang_pred", "score", "rejected"]
             )
