@@ -280,6 +280,58 @@ def hourly_utilisation(intervals: DataFrame) -> DataFrame:
     )
 
 
+def shift_utilisation(intervals: DataFrame, shifts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Moving and stopped seconds within each planned shift of a listed machine.
+
+    Intervals end at midnight, so a shift meets those of its machine on the dates it spans; only the
+    part inside the shift counts. Overlapping and repeated shifts each count in full.
+    """
+    planned = as_dimension(roster).join(shifts.filter("shift_end > shift_start"), "machine", "left_semi", ["machine"])
+    dates = F.explode(F.sequence(F.to_date("shift_start"), F.to_date("shift_end"))).alias("report_date")
+    i = intervals.filter(F.col("end_time").isNotNull()).select(*KEY, "start_time", "end_time", "vel")
+    inside = micros_between(F.greatest("start_time", "shift_start"), F.least("end_time", "shift_end"))
+    met = planned.select("shift_id", "machine", "shift_start", "shift_end", dates).join(i, [*KEY]).withColumn("_us", inside)
+    sums = met.filter("_us > 0").groupBy("shift_id").agg(
+        F.sum(F.when(is_moving("vel"), F.col("_us"))).alias("_m"), F.sum(F.when(is_stop("vel"), F.col("_us"))).alias("_s")
+    )
+    seconds = lambda c: (F.coalesce(c, F.lit(0)) / F.lit(1e6))
+    return planned.join(sums, "shift_id", "left").select(
+        "shift_id", "machine", "shift_name", "shift_start", "shift_end",
+        seconds("_m").alias("moving_s"), seconds("_s").alias("stopped_s"),
+    )
+
+
+def program_setup_time(events: DataFrame, intervals: DataFrame, settings: Settings) -> DataFrame:
+    """Per machine-day and program: first load, first motion after it, and the seconds between (0 if loaded while moving)."""
+    loads = events.filter(F.col("g_code").isNotNull() & (F.col("g_code") != F.lit(settings.no_program)))
+    loads = loads.groupBy(*KEY, "g_code").agg(F.min("event_time").alias("first_load"))
+    moving = intervals.filter(is_moving("vel") & (F.col("end_time") > F.col("start_time")))
+    moving = moving.groupBy(*KEY, "g_code").agg(F.min("start_time").alias("first_motion"))
+    wait = micros_between(F.col("first_load"), F.col("first_motion"))
+    return loads.join(moving, [*KEY, "g_code"], "left").select(
+        "machine", "report_date", "g_code", "first_load", "first_motion",
+        F.when(wait < 0, F.lit(0.0)).otherwise(wait / F.lit(1e6)).alias("setup_s"),
+    )
+
+
+def concurrent_motion(intervals: DataFrame) -> DataFrame:
+    """Seconds of each day in which exactly one, two or more machines moved, and when that was first so.
+
+    Intervals are cut at each clock hour and swept hour by hour, so that no task holds a whole day of the fleet.
+    """
+    i = intervals.filter(is_moving("vel") & (F.col("end_time") > F.col("start_time")))
+    hours = F.explode(F.sequence(truncate_hour("start_time"), truncate_hour("end_time"), F.expr("INTERVAL 1 HOUR")))
+    cut = i.select("report_date", "start_time", "end_time", hours.alias("_h"))
+    lo, hi = F.greatest("start_time", "_h"), F.least("end_time", F.col("_h") + F.expr("INTERVAL 1 HOUR"))
+    marks = F.explode(F.array(F.struct(lo.alias("at"), F.lit(1).alias("n")), F.struct(hi.alias("at"), F.lit(-1).alias("n"))))
+    changes = cut.filter(hi > lo).select("report_date", "_h", marks.alias("m")).groupBy("report_date", "_h", "m.at").agg(F.sum("m.n").alias("n"))
+    w = Window.partitionBy("report_date", "_h").orderBy("at")
+    spans = changes.withColumn("machines_moving", F.sum("n").over(w)).withColumn("_until", F.lead("at").over(w))
+    return spans.filter("machines_moving > 0 and _until is not null").groupBy("report_date", "machines_moving").agg(
+        (F.sum(micros_between(F.col("at"), F.col("_until"))) / F.lit(1e6)).alias("seconds"), F.min("at").alias("first_at")
+    )
+
+
 def user_daily_activity(rep: DataFrame) -> DataFrame:
     """Per account and day: intervals, machines, and moving and stopped minutes."""
     g = rep.groupBy("user_name", "report_date").agg(

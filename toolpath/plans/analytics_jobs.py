@@ -133,3 +133,20 @@ def fleet_daily_utilisation(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_day_load(spark: SparkSession, root: str) -> DataFrame:
     return analytics.machine_day_load(_plan(spark, root).scoped)
+
+
+# -- staffing and planning -------------------------------------------------------------------
+
+
+def shift_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    plant = Plant(spark, root)
+    return analytics.shift_utilisation(_plan(spark, root).intervals, plant.table("shift_calendar"), plant.roster)
+
+
+def program_setup_time(spark: SparkSession, root: str) -> DataFrame:
+    p = _plan(spark, root)
+    return analytics.program_setup_time(p.scoped, p.intervals, p.settings)
+
+
+def concurrent_motion(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.concurrent_motion(_plan(spark, root).intervals)
