@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolpath.functions.exprs import KEY, micros_between
+from toolpath.session import shared_folder
 
 # Rows of the largest machine-day above which the chunked strategy is used.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -60,6 +61,7 @@ class ChunkedSequence:
 
         The rows are checkpointed, since both the totals and the result are made from them.
         """
+        shared_folder(df.sparkSession)
         df = df.withColumn("_amount", amount).checkpoint()
         totals = df.groupBy(*KEY, "_chunk").agg(F.sum("_amount").alias("_total"))
         earlier = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
