@@ -1,6 +1,7 @@
 """Packing: an exact round trip of every document, and little padding."""
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from compare import data_dir
+from toolpath.llm import packing
 from toolpath.llm.packing import Encoder, document_packs, pack_documents, pack_histogram
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -27,6 +29,18 @@ def test_rank_file_gives_the_ids_of_the_full_tokenizer(text):
     assert RANKS.encode(text) == np.array(ids(text), "<u4").tobytes()
 
 
+@pytest.mark.parametrize("after", ["", "x", "\n", "\x1c", "<|endoftext|>", "7 more"])
+def test_long_runs_of_white_space(after, monkeypatch):
+    monkeypatch.setattr(Encoder, "BLANKS", re.compile(Encoder.BLANKS.pattern.replace(str(packing.LONG_BLANKS), "20")))
+    for run in (" ", "\n", " \t", "\u3000"):
+        text = "word" + run * 10_000 + after + run * 30 + after
+        assert RANKS.encode(text) == np.array(ids(text), "<u4").tobytes()
+
+
+def test_a_text_of_blanks_only_is_encoded_whole():
+    assert RANKS.encoding.decode(np.frombuffer(RANKS.encode(" " * 2_000_000 + "x"), "<u4")) == " " * 2_000_000 + "x"
+
+
 def check(rows, documents, length):
     """Every id of every document in exactly one place."""
     pieces, sequences = defaultdict(list), defaultdict(list)

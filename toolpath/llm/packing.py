@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -29,6 +30,8 @@ from toolpath.sources.tables import read_table
 LENGTH = 2048
 END_ID = 1
 TOKENIZER = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"
+LONG_BLANKS = 10_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -36,8 +39,10 @@ class Encoder:
     """Token ids as little-endian 32-bit numbers.
 
     Reads the rank file of a byte-level vocabulary. The end-of-text string in a text gets its own id.
+    Long runs of white space are encoded apart: the pattern would backtrack over them until it fails.
     """
 
+    BLANKS = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{%d,}" % LONG_BLANKS)
     PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, path: str):
@@ -45,11 +50,23 @@ class Encoder:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        special = {"<|endoftext|>": len(ranks)}
+        special = {END_OF_TEXT: len(ranks)}
         self.encoding = tiktoken.Encoding("packing", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.undivided = tiktoken.Encoding("blanks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        parts, at = [], 0
+        for run in self.BLANKS.finditer(text) if len(text) >= LONG_BLANKS else ():
+            # The last blank before a word belongs to what follows.
+            last = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+            end = run.end() if last else run.end() - 1
+            parts += [self.ids(self.encoding, text[at : run.start()]), self.ids(self.undivided, text[run.start() : end])]
+            at = end
+        return b"".join([*parts, self.ids(self.encoding, text[at:])])
+
+    @staticmethod
+    def ids(encoding, text: str) -> bytes:
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
