@@ -3,7 +3,8 @@
 Alternates two steps until nothing changes: every node links its larger neighbours to its smallest
 one, then links all its smaller neighbours to the smallest of them. The graph ends as stars around
 each component's smallest node. Each step is an aggregation and a join, its result is written to
-shared storage, and only a count and a checksum reach the driver.
+shared storage, and only a count and a checksum reach the driver. Smallest neighbours are written
+out before they are joined, so that the links of a node with very many can be spread over tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from toolpath.functions.joins import join_dimension
 from toolpath.llm.common import stage
 
 
@@ -27,10 +29,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     before = mark(current)
     while before[0]:
         both = current.union(current.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        smallest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smallest = stage(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "smallest-neighbours")
+        large = join_dimension(both.where("b > a"), smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smallest = stage(large.groupBy("a").agg(F.min("b").alias("low")), "smallest-neighbours")
+        small = join_dimension(large, smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         current = stage(linked(small.union(smallest)), "edges")
         after = mark(current)
         if after == before:
