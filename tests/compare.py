@@ -10,6 +10,7 @@ import duckdb
 
 PLANT_TABLES = (
     "machine_events", "event_log_lines", "machine_roster", "plant_settings", "sync_marks", "report_ledger",
+    "shift_calendar",
 )
 
 

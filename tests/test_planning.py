@@ -42,6 +42,27 @@ def test_concurrency(spark):
     assert got == {(2, 1): (9000.0, at(8)), (2, 2): (1800.0, at(9)), (3, 1): (3600.0, at(0, 0, 3))}
 
 
+def test_overlaps(spark):
+    columns = "user_name string, machine string, report_date date, start_time timestamp_ntz, end_time timestamp_ntz, vel double"
+    rows = [("ana", "M1", DAY, at(8), at(9), 5.0), ("ana", "M2", DAY, at(8, 30), at(8, 45), 0.0), ("ana", "M2", DAY, at(8, 45), at(10), None),
+            ("ana", "M3", DAY, at(10), at(11), 1.0), ("Ana", "M3", DAY, at(8), at(9), 1.0), (None, "M3", DAY, at(8), at(9), 1.0),
+            ("ana", "M4", DAY, at(8), None, None), ("ana", "M5", dt.date(2024, 9, 3), at(8, 0, 3), at(9, 0, 3), 1.0)]
+    got = analytics.operator_overlaps(spark.createDataFrame(rows, columns)).collect()
+    assert [tuple(r) for r in got] == [("ana", DAY, "M1", "M2", 1800.0, 900.0, at(8, 30))]
+
+
+def test_batches(spark):
+    columns = "machine string, report_date date, cycle_id long, g_code string, start_time timestamp_ntz, end_time timestamp_ntz, motion_mmin long, stop_mmin long"
+    programs = {2: ["A", "A", None], 3: [None], 5: [None, "B"], 6: ["A"], 7: ["A", "B", "A"]}
+    rows = [("M1", dt.date(2024, 9, day), i, g, at(8 + i, 0, day), None if day == 7 else at(9 + i, 0, day), 1500, 500)
+            for day, of_day in programs.items() for i, g in enumerate(of_day)]
+    table = spark.createDataFrame(rows, columns)
+    expected = [("A", at(8), at(10), 1, 2), (None, at(10), at(9, 0, 5), 3, 3), ("B", at(9, 0, 5), at(10, 0, 5), 1, 1),
+                ("A", at(8, 0, 6), at(9, 0, 6), 2, 2), ("B", at(9, 0, 7), None, 1, 1), ("A", at(10, 0, 7), None, 1, 1)]
+    got = [tuple(r) for r in analytics.production_batches(table).orderBy("batch_no").collect()]
+    assert got == [("M1", i + 1, *e, e[-1] * 1.5, e[-1] * 0.5) for i, e in enumerate(expected)]
+
+
 def test_laws_on_given_tables(spark):
     root = data_dir("sf0.01")
     for r in analytics_jobs.shift_utilisation(spark, root).collect():

@@ -25,10 +25,12 @@ from toolpath.functions.exprs import (
     program_label,
     round_even,
     truncate_hour,
+    truncate_minute,
     week_start,
 )
 from toolpath.functions.joins import as_dimension
 from toolpath.operators.sequence import WINDOW
+from toolpath.session import shared_folder
 from toolpath.settings import Settings
 
 # -- raw log ----------------------------------------------------------------------------
@@ -332,6 +334,31 @@ def concurrent_motion(intervals: DataFrame) -> DataFrame:
     )
 
 
+def operator_overlaps(intervals: DataFrame) -> DataFrame:
+    """Seconds in which one account was active on two machines at once, per day and pair of machines.
+
+    Intervals are cut at each minute and meet only within the same account and minute, so a shared account
+    with a third of all rows is spread over many tasks. The pieces are written out once for both sides.
+    """
+    shared_folder(intervals.sparkSession)
+    i = intervals.filter(F.col("user_name").isNotNull() & (F.col("end_time") > F.col("start_time")))
+    minutes = F.explode(F.sequence(truncate_minute("start_time"), truncate_minute("end_time"), F.expr("INTERVAL 1 MINUTE")))
+    cut = i.select("user_name", *KEY, "start_time", "end_time", is_moving("vel").alias("moving"), minutes.alias("_m"))
+    lo, hi = F.greatest("start_time", "_m"), F.least("end_time", F.col("_m") + F.expr("INTERVAL 1 MINUTE"))
+    pieces = cut.select("user_name", *KEY, "_m", lo.alias("lo"), hi.alias("hi"), "moving").filter("hi > lo").checkpoint()
+    a, b = (
+        pieces.select("user_name", "report_date", "_m", *[F.col(c).alias(f"{c}_{side}") for c in ("machine", "lo", "hi", "moving")])
+        for side in "ab"
+    )
+    both = a.join(b, ["user_name", "report_date", "_m"]).filter("machine_a < machine_b AND lo_a < hi_b AND lo_b < hi_a")
+    start, us = F.greatest("lo_a", "lo_b"), micros_between(F.greatest("lo_a", "lo_b"), F.least("hi_a", "hi_b"))
+    return both.groupBy("user_name", "report_date", "machine_a", "machine_b").agg(
+        (F.sum(us) / F.lit(1e6)).alias("overlap_s"),
+        (F.sum(F.when(F.col("moving_a") & F.col("moving_b"), us).otherwise(0)) / F.lit(1e6)).alias("both_moving_s"),
+        F.min(start).alias("first_overlap"),
+    )
+
+
 def user_daily_activity(rep: DataFrame) -> DataFrame:
     """Per account and day: intervals, machines, and moving and stopped minutes."""
     g = rep.groupBy("user_name", "report_date").agg(
@@ -433,6 +460,37 @@ def program_changeovers(cycles: DataFrame, seq=WINDOW) -> DataFrame:
     )
 
 
+def production_batches(cycles: DataFrame, seq=WINDOW) -> DataFrame:
+    """Stretches of consecutive cycles with one program per machine, across days, numbered from 1.
+
+    Stretches are found within each machine-day first. Joining them across days then takes one row
+    per machine-day: whether the day goes on with the program the day before ended with.
+    """
+    c = seq.shift(cycles, "cycle_id", {"_before": "g_code"}, -1)
+    changed = (F.col("cycle_id") > 0) & ~F.col("g_code").eqNullSafe(F.col("_before"))
+    c = seq.running_sum(c.withColumn("_changed", changed.cast("long")), "_changed", "cycle_id", "_part", "start_time")
+    parts = c.groupBy(*KEY, "_part").agg(
+        F.min("g_code").alias("g_code"), F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.count(F.lit(1)).alias("n_cycles"), F.sum("motion_mmin").alias("_m"), F.sum("stop_mmin").alias("_s"),
+    )
+    program = F.struct("g_code")
+    days = parts.groupBy(*KEY).agg(
+        F.max("_part").alias("_last"), F.min_by(program, "_part").alias("_opens"), F.max_by(program, "_part").alias("_ends")
+    )
+    by_day = Window.partitionBy("machine").orderBy("report_date")
+    # A struct that holds a null program equals another one; a missing day before equals none.
+    goes_on = F.coalesce(F.lag("_ends").over(by_day).eqNullSafe(F.col("_opens")), F.lit(False))
+    days = days.withColumn("_first", F.when(goes_on, 0).otherwise(1))
+    earlier = F.sum(F.col("_last") + F.col("_first")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(*KEY, (F.coalesce(earlier, F.lit(0)) + F.col("_first")).alias("_offset"))
+    numbered = parts.join(days, [*KEY]).withColumn("batch_no", F.col("_part") + F.col("_offset"))
+    return numbered.groupBy("machine", "batch_no").agg(
+        F.min("g_code").alias("g_code"), F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.count(F.lit(1)).alias("work_days"), F.sum("n_cycles").alias("n_cycles"),
+        mmin_to_min(F.sum("_m")).alias("motion_min"), mmin_to_min(F.sum("_s")).alias("stop_min"),
+    )
+
+
 def top_machines_by_motion(totals: DataFrame, k: int = 3) -> DataFrame:
     """Each day's k active machines with the most moving time (a top-k report)."""
     a = totals.filter(F.col("coverage") == "active")

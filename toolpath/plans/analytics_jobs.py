@@ -150,3 +150,12 @@ def program_setup_time(spark: SparkSession, root: str) -> DataFrame:
 
 def concurrent_motion(spark: SparkSession, root: str) -> DataFrame:
     return analytics.concurrent_motion(_plan(spark, root).intervals)
+
+
+def operator_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.operator_overlaps(_plan(spark, root).intervals)
+
+
+def production_batches(spark: SparkSession, root: str) -> DataFrame:
+    p = _plan(spark, root)
+    return analytics.production_batches(p.cycles, p.sequence)

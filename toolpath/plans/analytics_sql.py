@@ -214,5 +214,62 @@ SELECT machine, report_date, events, events / (SELECT sum(events) FROM g) AS sha
        CAST(row_number() OVER (PARTITION BY report_date ORDER BY events DESC, machine) AS INTEGER) AS day_rank,
        first_event, last_event
 FROM g
+""",
+    "shift_utilisation": MOTION_CHAIN + """
+, c AS (
+  SELECT s.shift_id, i.vel,
+         date_diff('microsecond', greatest(s.shift_start, i.start_time), least(s.shift_end, i.end_time)) AS us
+  FROM shift_calendar s JOIN intervals i ON i.machine = s.machine AND i.start_time < s.shift_end AND i.end_time > s.shift_start
+)
+SELECT s.shift_id, s.machine, s.shift_name, s.shift_start, s.shift_end,
+       coalesce((SELECT sum(us) FROM c WHERE c.shift_id = s.shift_id AND c.vel IS DISTINCT FROM 0.0), 0) / 1e6 AS moving_s,
+       coalesce((SELECT sum(us) FROM c WHERE c.shift_id = s.shift_id AND c.vel = 0.0), 0) / 1e6 AS stopped_s
+FROM shift_calendar s WHERE s.shift_end > s.shift_start AND s.machine IN (SELECT machine FROM machine_roster)
+""",
+    "program_setup_time": MOTION_CHAIN + """
+, loads AS (SELECT machine, report_date, g_code, min(event_time) AS first_load FROM scoped
+            WHERE g_code <> (SELECT no_program FROM cfg) GROUP BY ALL),
+motion AS (SELECT machine, report_date, g_code, min(start_time) AS first_motion FROM intervals
+           WHERE vel IS DISTINCT FROM 0.0 AND end_time > start_time GROUP BY ALL)
+SELECT machine, report_date, g_code, first_load, first_motion,
+       CASE WHEN first_motion IS NOT NULL
+            THEN greatest(date_diff('microsecond', first_load, first_motion), 0) / 1e6 END AS setup_s
+FROM loads LEFT JOIN motion USING (machine, report_date, g_code)
+""",
+    "concurrent_motion": MOTION_CHAIN + """
+, used AS (SELECT report_date, start_time, end_time FROM intervals WHERE vel IS DISTINCT FROM 0.0 AND end_time > start_time),
+moments AS (SELECT report_date, start_time AS moment FROM used UNION SELECT report_date, end_time FROM used),
+spans AS (SELECT report_date, moment, lead(moment) OVER (PARTITION BY report_date ORDER BY moment) AS until FROM moments),
+counted AS (SELECT s.report_date, s.moment, s.until, count(*) AS n FROM spans s JOIN used u
+            ON u.report_date = s.report_date AND u.start_time <= s.moment AND u.end_time >= s.until GROUP BY ALL)
+SELECT report_date, n AS machines_moving, sum(date_diff('microsecond', moment, until)) / 1e6 AS seconds, min(moment) AS first_at
+FROM counted GROUP BY report_date, n
+""",
+    "operator_overlaps": MOTION_CHAIN + """
+, p AS (
+  SELECT a.user_name, a.report_date, a.machine AS machine_a, b.machine AS machine_b,
+         greatest(a.start_time, b.start_time) AS lo, least(a.end_time, b.end_time) AS hi,
+         a.vel IS DISTINCT FROM 0.0 AND b.vel IS DISTINCT FROM 0.0 AS moving
+  FROM intervals a JOIN intervals b
+    ON a.user_name = b.user_name AND a.report_date = b.report_date AND a.machine < b.machine
+   AND a.start_time < b.end_time AND b.start_time < a.end_time
+)
+SELECT user_name, report_date, machine_a, machine_b, sum(date_diff('microsecond', lo, hi)) / 1e6 AS overlap_s,
+       coalesce(sum(date_diff('microsecond', lo, hi)) FILTER (WHERE moving), 0) / 1e6 AS both_moving_s,
+       min(lo) AS first_overlap
+FROM p WHERE hi > lo GROUP BY ALL
+""",
+    "production_batches": MOTION_CHAIN + """
+, ends AS (SELECT machine, report_date, cycle_id, max(end_time) AS end_time FROM rep GROUP BY ALL),
+o AS (
+  SELECT *, row_number() OVER w AS n, g_code IS DISTINCT FROM lag(g_code) OVER w AS changed
+  FROM cycles JOIN ends USING (machine, report_date, cycle_id)
+  WINDOW w AS (PARTITION BY machine ORDER BY report_date, cycle_id)
+),
+b AS (SELECT *, sum(CASE WHEN changed OR n = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY machine ORDER BY n) AS batch_no FROM o)
+SELECT machine, CAST(batch_no AS BIGINT) AS batch_no, min(g_code) AS g_code, min(start_time) AS start_time,
+       max(end_time) AS end_time, count(DISTINCT report_date) AS work_days, count(*) AS n_cycles,
+       sum(m_mmin) / 1000.0 AS motion_min, sum(s_mmin) / 1000.0 AS stop_min
+FROM b GROUP BY machine, batch_no
 """,
 }
