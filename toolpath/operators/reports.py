@@ -14,7 +14,7 @@ from toolpath.functions.exprs import (
     program_label,
     truncate_minute,
 )
-from toolpath.functions.joins import as_dimension, frame, join_dimension
+from toolpath.functions.joins import as_dimension, frame
 from toolpath.operators.sequence import WINDOW
 from toolpath.session import shared_folder
 from toolpath.settings import Settings
@@ -28,26 +28,21 @@ TOTAL_COLUMNS = (
 def roster_calendar(days: DataFrame, roster: DataFrame) -> DataFrame:
     """Every roster machine on every given day.
 
-    The span of days is read as two scalars; each roster row expands over the span
-    and a semi-join keeps the days that are present. The output is the report grid
-    itself: it grows with machines times days, never with events.
+    The distinct days, bounded by the calendar, are read and each roster row expands over exactly
+    those, so a machine whose clock is centuries off adds one day and not the time between. The
+    output is the report grid itself: it grows with machines times days, never with events.
     """
-    span = days.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).first()
-    r = frame(roster).select("machine", "roster_pos")
-    if span is None or span["lo"] is None:
-        return r.select(F.lit(None).cast("date").alias("report_date"), "machine", "roster_pos").limit(0)
-    grid = r.select(
-        F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("report_date"), "machine", "roster_pos"
-    )
-    n_days = (span["hi"] - span["lo"]).days + 1
-    return join_dimension(grid, days, "report_date", "left_semi", rows_bound=n_days)
+    found = sorted(r[0] for r in days.select(F.col("report_date").cast("string")).distinct().collect())
+    dates = F.explode(F.split(F.lit(",".join(found)), ",").cast("array<date>")) if found else F.lit(None).cast("date")
+    grid = frame(roster).select(dates.alias("report_date"), "machine", "roster_pos")
+    return grid if found else grid.limit(0)
 
 
 def machine_coverage(events: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
     """For each day with data and roster machine: active, only_excluded or no_events.
 
-    The log is read once: its counts by day and machine are stored, and the span of days, the
-    days with data and the roster machines' counts all come from them.
+    The log is read once: its counts by day and machine are stored, and the days with data
+    and the roster machines' counts both come from them.
     """
     roster = as_dimension(roster)
     shared_folder(events.sparkSession)
