@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 
 from compare import data_dir
@@ -60,6 +61,22 @@ def test_odd_rows_and_clashing_columns(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_other_limits_find_all_pairs(spark):
+    """Pairs of fingerprints made up for the test, whose bits differ in as many bytes as possible."""
+    draw = random.Random(5)
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    for bits in (0, 1, 2, 4, 5, 7):
+        pairs = []
+        for _ in range(100):
+            a = draw.getrandbits(64)
+            pairs.append((a, a ^ sum(1 << (8 * byte + draw.randrange(8)) for byte in draw.sample(range(8), bits))))
+        prints = spark.createDataFrame([(signed(p),) for p in {p for pair in pairs for p in pair}], "print long")
+        links = {frozenset((r.a, r.b)) for r in near_dedup.near_links(prints, bits).collect()}
+        assert links == {frozenset(map(signed, pair)) for pair in pairs if bits}
+    with pytest.raises(ValueError):
+        near_dedup.near_links(prints, 8)
+
+
 def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     """Chains of fingerprints made up for the test, each three bits from the next."""
     monkeypatch.setattr(near_dedup, "LIST_BLOCK", 5)

@@ -5,7 +5,9 @@ it. Two fingerprints that differ in at most three bits share at least five of th
 and so at least three within the first four or within the last four. The index therefore lists
 fingerprints under each of these eight triples of byte positions (a list for one byte alone would
 hold 1/256 of the corpus). Within a list, shared bytes are counted, pairs with fewer than five are
-dropped, and the rest are verified bit by bit.
+dropped, and the rest are verified bit by bit. For other limits than three bits, the number of bytes
+that a half must share follows in the same way; from eight bits on no shared byte is certain, and the
+limit is refused.
 
 Equal fingerprints are one entry. A list longer than ``LIST_BLOCK`` is cut into blocks that are
 compared pair by pair in tasks of their own. A task returns each entry's smallest relative rather
@@ -34,8 +36,6 @@ from toolpath.sources.tables import read_table
 SHINGLE_WORDS = 3
 SEED = 42
 MAX_BITS = 3
-SHARED_BYTES = 8 - MAX_BITS
-TRIPLES = [*combinations(range(4), 3), *combinations(range(4, 8), 3)]
 LIST_BLOCK = 2000
 SHINGLE_BATCH = 1 << 16
 
@@ -105,9 +105,17 @@ def compare_lists(batches, max_bits: int):
         yield links(held[:, :4], held[:, 4].copy())
 
 
+def listed_bytes(max_bits: int) -> list[tuple[int, ...]]:
+    """Byte positions of which any two fingerprints within ``max_bits`` share at least one whole group."""
+    if not 0 <= max_bits < 8:
+        raise ValueError(f"max_bits must be from 0 to 7, not {max_bits}")
+    shared = (8 - max_bits + 1) // 2  # in the half that shares more
+    return [*combinations(range(4), shared), *combinations(range(4, 8), shared)]
+
+
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` of each other."""
-    masks = [sum(0xFF << (8 * byte) for byte in triple) for triple in TRIPLES]
+    masks = [sum(0xFF << (8 * byte) for byte in group) for group in listed_bytes(max_bits)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
     entries = prints.select(
         "print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks])).alias("place", "bytes")
