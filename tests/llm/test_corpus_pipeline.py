@@ -30,3 +30,19 @@ def test_decisions_take_effect(spark, tmp_path):
     assert gone == [{100, 105}, {0}, {103}, {104}]  # of equal texts the longest original stays
     packs = corpus_pipeline.run(spark, root)
     assert {r.doc_id for r in packs.select("doc_id").collect()} == ids(docs)
+
+
+def test_rows_with_shared_or_missing_ids(spark, tmp_path):
+    draw = random.Random(3)
+    words = [f"{a}{b}" for a in ("gar", "win", "mor", "tel", "sun") for b in ("den", "ter", "ning", "ling", "set")]
+    prose = lambda n=80: " ".join(draw.choice(words) for _ in range(n))
+    leak, a, b, c, d, e = prose(15), prose(), prose(), prose(), prose(), prose()
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, f"{d} {leak} {d}"), (4, d), (None, f"{e} {leak} {e}"), (None, e), (None, e), (None, a)]
+    root = str(tmp_path)
+    spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA).write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stage(apply(spark, docs, root), "test")
+    kept = sorted(((r.doc_id, r.text) for r in docs.collect()), key=repr)
+    assert kept == sorted([(1, a), (2, b), (3, c), (4, d), (None, e)], key=repr)
