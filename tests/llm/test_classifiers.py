@@ -37,6 +37,16 @@ def test_language_of_held_out_documents(spark):
     assert sum(r.rejected for r in rows) < 0.002 * len(rows)
 
 
+def test_short_texts_do_not_lower_the_limit_for_long_ones(spark):
+    """One-word texts of every language, made up for the test, score low without being unknown."""
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    known, held_out = documents.where("doc_id % 4 <> 2"), documents.where("doc_id % 4 = 2")
+    short = [(-4 * i - j - 1, "ok", lang) for i in range(250) for j, lang in enumerate(("de", "en", "es", "fr"))]
+    model = fit_language(known.union(spark.createDataFrame(short, known.schema)))
+    assert model.predict("ok")[1] < 0.45 < model.reject_below
+    assert identify_languages(held_out, model).where("rejected").count() == 0
+
+
 def test_odd_tables(spark):
     for scale in ("odd", "sf0.001"):
         n = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").count()

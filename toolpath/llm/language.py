@@ -7,7 +7,7 @@ For scoring, both are multiplied into one table of logits per hashed run.
 
 A temperature fitted on other documents makes the scores probabilities. A text is rejected when it
 has no letter, or when it is long enough to tell (``REJECT_RUNS`` runs) and still scores lower than all
-but ``REJECT_SHARE`` of known text. No text is rejected for being short.
+but ``REJECT_SHARE`` of known text of such length. No text is rejected for being short.
 
 Only the fit uses a sample: ``PER_LANGUAGE`` documents a language, ``EXCERPT`` characters of each.
 Every text is scored whole. Null texts and texts without letters get language ``und`` and score 0;
@@ -130,14 +130,16 @@ def fit_language(documents: DataFrame) -> LanguageModel:
     texts = list(sample["text"])
     fitted = np.arange(len(y)) % 5 != 0
     model = LanguageModel(languages, train_embeddings([t for t, f in zip(texts, fitted) if f], y[fitted], len(languages)))
-    others = [(m[0], label) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t))[1]]
+    others = [(*m, label) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t))[1]]
     if others:
-        means, truth = np.stack([m for m, _ in others]), np.array([label for _, label in others])
+        means, runs, truth = (np.array(column) for column in zip(*others))
         chosen = np.arange(len(truth)), truth
         loss = lambda t: -np.log(softmax(means / t)[chosen] + 1e-9).mean()
         model.temperature = float(min(np.geomspace(0.2, 20, 60), key=loss))
         best = softmax(means / model.temperature).max(axis=1)
-        model.reject_below = float(min(0.5, np.quantile(best, REJECT_SHARE)))
+        # Short texts score lower, and would set a limit that no long text falls below.
+        long = best[runs >= REJECT_RUNS]
+        model.reject_below = float(min(0.5, np.quantile(long if len(long) else best, REJECT_SHARE)))
     return model
 
 
