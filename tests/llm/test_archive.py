@@ -5,6 +5,7 @@ import datetime as dt
 import glob
 import gzip
 import hashlib
+import os
 import random
 
 from compare import data_dir
@@ -57,7 +58,17 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
         alone = next(archive.members(data[r.record_offset :]))[1]
         if r.record_type == "response" and r.page_id is not None:
             assert alone.endswith(b"\r\n\r\n" + texts[r.page_id] + b"\r\n\r\n")
-    assert len(glob.glob(str(tmp_path / "a" / "part-*"))) > 0
+    assert len(glob.glob(str(tmp_path / "a" / "*" / "part-*"))) > 0
+
+
+def test_files_are_closed_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "FILE_BYTES", 20_000)
+    draw = random.Random(1)
+    pages = [(i, f"http://a.example/{i}", "".join(draw.choices("abcdefgh", k=10_000))) for i in range(40)]
+    rows = archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "a"), WHEN).collect()
+    check(rows, [(p, h) for p, _, h in pages])
+    sizes = [os.path.getsize(f) for f in glob.glob(str(tmp_path / "a" / "*" / "part-*"))]
+    assert len(sizes) > 5 and max(sizes) < 30_000
 
 
 def test_loser_tree():

@@ -6,9 +6,9 @@ full, the others as revisits that refer to it. Spark names the files (``.txt``);
 there is an empty gzip member, which readers skip.
 
 ``read_archives`` parses archive files into captures. Each file is a run of captures, sorted on the
-spot by URL key and time. ``merge_runs`` merges the runs: keys drawn from all of them cut the
-order into ranges, and each range is merged by a loser tree from the sorted segments that fall into it.
-The full sort key includes the record, so a URL with very many captures is spread over ranges too.
+spot by URL key and time. ``merge_runs`` merges the runs: Spark deals them into ranges of the order, and
+each range is merged by a loser tree from the sorted segments that fall into it. The full sort key
+includes the record, so a URL with very many captures is spread over ranges too.
 
 Null html is an empty payload and a null url an empty one. A null page_id is written as ``none``, read
 back as null, and never referred to while another page has the payload. Rows that repeat a page_id
@@ -25,9 +25,9 @@ import re
 import zlib
 from urllib.parse import quote, unquote, urlsplit
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +36,8 @@ from toolpath.llm.common import run_folder, stage
 from toolpath.sources.tables import read_table
 
 MIN_REVISIT_BYTES = 0
-RECORDS_PER_FILE = 20_000
+FILE_BYTES = 128 << 20
 CAPTURES_PER_RANGE = 50_000
-DRAWN_PER_RANGE = 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = (
     "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
@@ -69,7 +68,10 @@ def record(page_id: int | None, url: str | None, payload: bytes, first_id: int |
 
 
 def write_archives(pages: DataFrame, path: str, when: dt.datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
-    """Writes page_id, url and html as gzipped WARC files into a new folder."""
+    """Writes page_id, url and html as gzipped WARC files into a new folder.
+
+    A file is closed once it holds ``FILE_BYTES``; each lies in a subfolder of its own.
+    """
     stamp = when.strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("payload"), F.sha1(html).alias("digest"))
@@ -83,19 +85,22 @@ def write_archives(pages: DataFrame, path: str, when: dt.datetime, min_revisit_b
     marked = join_dimension(rows, stage(firsts, "repeated-payloads"), "digest", "left")
 
     def run(batches):
+        task, written = TaskContext.get().partitionId(), 0
         for batch in batches:
-            members = []
+            members, files = [], []
             for page_id, url, payload, first in zip(*(c.to_pylist() for c in batch.columns)):
                 members.append(gzip.compress(record(page_id, url, payload, None if first == page_id else first, stamp), 6, mtime=0))
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+                files.append(f"{task:06d}-{written // FILE_BYTES:04d}")
+                written += len(members[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), pa.array(files, pa.string())], ["value", "file"])
 
-    records = marked.select("page_id", "url", "payload", "first_id").mapInArrow(run, "value binary")
+    records = marked.select("page_id", "url", "payload", "first_id").mapInArrow(run, "value binary, file string")
     separator = gzip.compress(b"", mtime=0).decode("latin-1")
     (
-        records.select(F.col("value").cast("string"))
+        records.select(F.col("value").cast("string"), "file")
         .write.option("lineSep", separator)
         .option("encoding", "ISO-8859-1")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .partitionBy("file")
         .text(path)
     )
 
@@ -200,31 +205,20 @@ class LoserTree:
 
 def merge_runs(captures: DataFrame) -> DataFrame:
     """All captures with their place in the order of URL key and time: ``history_range``, then ``history_row``."""
-    total = captures.count()
-    ranges = -(-total // CAPTURES_PER_RANGE)
-    draw = F.pmod(F.xxhash64("archive", "record_offset"), F.lit(max(1, total // max(1, ranges * DRAWN_PER_RANGE)))) == 0
-    drawn = sorted(tuple(r) for r in captures.where(draw).select("url_key", "captured_at", "archive", "record_offset").collect())
-    bounds = [drawn[i * len(drawn) // ranges] for i in range(1, ranges)] if drawn else []
-
-    def cut(frames):
-        from bisect import bisect_right
+    ranges = max(1, -(-captures.count() // CAPTURES_PER_RANGE))
 
+    def merge(frames):
+        runs = []
         for frame in frames:
-            rows = list(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
-            numbers = np.array([bisect_right(bounds, order(r)) for r in rows], int)
-            # A batch may hold the end of one run and the start of the next.
-            new = [i for i in range(1, len(rows)) if numbers[i] != numbers[i - 1] or rows[i][7] != rows[i - 1][7]]
-            starts = [0, *new] if rows else []
-            segments = [rows[a:b] for a, b in zip(starts, [*new, len(rows)])]
-            yield pd.DataFrame({"history_range": numbers[starts], "run": segments})
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        runs = [[tuple(c[name] for name in COLUMNS) for c in run] for run in group["run"]]
+            for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None):
+                if not runs or order(row) < order(runs[-1][-1]):
+                    runs.append([])  # a segment ends where the order falls back
+                runs[-1].append(row)
         merged = pd.DataFrame(LoserTree(runs), columns=COLUMNS).astype({"page_id": "Int64", "refers_to": "Int64"})
-        return merged.assign(history_range=group["history_range"].iloc[0], history_row=range(len(merged)))
+        yield merged.assign(history_range=TaskContext.get().partitionId(), history_row=range(len(merged)))
 
-    segments = captures.mapInPandas(cut, f"history_range long, run array<struct<{CAPTURE.replace(' ', ':').replace(',:', ',')}>>")
-    return segments.groupBy("history_range").applyInPandas(merge, f"{CAPTURE}, history_range long, history_row long")
+    dealt = captures.repartitionByRange(ranges, "url_key", "captured_at", "archive", "record_offset")
+    return dealt.mapInPandas(merge, f"{CAPTURE}, history_range long, history_row long")
 
 
 def archive_pages(pages: DataFrame, path: str, when: dt.datetime) -> DataFrame:
