@@ -3,6 +3,8 @@
 import hashlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from compare import data_dir
 from toolpath.llm.exact_dedup import DigestIndex, document_duplicates, exact_duplicates
 
@@ -48,6 +50,20 @@ def test_later_batches_lose_to_stored_texts(spark, tmp_path):
     assert reopened.rows().count() == 3
 
 
+def test_an_index_keeps_its_buckets(spark, tmp_path):
+    path, texts = str(tmp_path / "index"), spark.createDataFrame([(i, f"text {i}", "") for i in range(200)], SCHEMA)
+    tables = spark.catalog.listTables
+    before = len(tables())
+    with DigestIndex(spark, path, buckets=4) as index:
+        assert index.add(texts).where("kept").count() == 200
+    for buckets in (4, 8, 3):
+        with DigestIndex(spark, path, buckets) as index:
+            assert index.buckets == 4
+            assert index.add(texts.withColumn("doc_id", F.col("doc_id") + 1000)).where("kept").count() == 0
+            assert index.rows().count() == 200
+    assert len(tables()) == before
+
+
 def test_stored_digests_are_not_shuffled_again(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path / "index"), buckets=8)
     index.add(spark.createDataFrame([(i, str(i), "") for i in range(100)], SCHEMA))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolpath.llm.common import run_folder, stage, text_or_empty
+from toolpath.sources.store import path_exists
 from toolpath.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -33,17 +34,36 @@ def without_white_space(text: Column) -> Column:
 
 
 class DigestIndex:
-    """A bucketed, sorted table of digests; opening an existing path continues that index."""
+    """A bucketed, sorted table of digests; opening an existing path continues that index.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int, table: str | None = None):
+    The number of buckets is stored beside the files and holds for good: ``buckets`` counts only for a
+    new index. The session's catalog has one entry for each open index, which ``close`` takes out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int):
         self.spark = spark
-        self.buckets = buckets
-        self.table = table or f"text_digests_{uuid.uuid4().hex[:12]}"
+        layout = f"{path}/_layout"  # Spark skips names with an underscore when it reads the table
+        if not path_exists(spark, layout):
+            if path_exists(spark, path):
+                raise ValueError(f"{path} holds files but no layout of an index")
+            spark.createDataFrame([(int(buckets),)], "buckets int").coalesce(1).write.parquet(layout)
+        self.buckets = spark.read.schema("buckets int").parquet(layout).first()[0]
+        self.table = f"text_digests_{uuid.uuid4().hex[:12]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'"
         )
 
+    def close(self) -> None:
+        """Forgets the table, not its files."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
+    def __enter__(self) -> DigestIndex:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
@@ -84,7 +104,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """Decisions for one self-contained collection, through a new index."""
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return DigestIndex(spark, run_folder(spark, "digest-index"), buckets).add(documents)
+    with DigestIndex(spark, run_folder(spark, "digest-index"), buckets) as index:
+        return index.add(documents)
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
