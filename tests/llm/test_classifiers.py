@@ -2,6 +2,8 @@
 
 import zlib
 
+from pyspark.sql import functions as F
+
 from compare import data_dir
 from toolpath.llm.language import document_languages, fit_language, identify_languages
 from toolpath.llm.quality import document_quality, fit_quality, score_quality
@@ -43,10 +45,20 @@ def test_short_texts_do_not_lower_the_limit_for_long_ones(spark):
     known, held_out = documents.where("doc_id % 4 <> 2"), documents.where("doc_id % 4 = 2")
     short = [(-4 * i - j - 1, "ok", lang) for i in range(250) for j, lang in enumerate(("de", "en", "es", "fr"))]
     model = fit_language(known.union(spark.createDataFrame(short, known.schema)))
-    assert model.predict("ok")[1] < 0.45 < model.reject_below
+    assert model.predict("ok")[1] < 0.45 and not model.predict("ok")[2]
     assert identify_languages(held_out, model).where("rejected").count() == 0
 
 
+def test_texts_in_an_unlearnt_language_are_rejected(spark):
+    documents = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "text", "lang")
+    for lang in ("de", "es"):
+        model = fit_language(documents.where(f"lang <> '{lang}' and doc_id % 4 <> 2"))
+        found = identify_languages(documents.where("doc_id % 4 = 2 and length(text) > 300"), model).join(documents, "doc_id")
+        counts = {r.unlearnt: (r.rejected, r.all) for r in found.groupBy((F.col("lang") == lang).alias("unlearnt")).agg(
+            F.count_if("rejected").alias("rejected"), F.count(F.lit(1)).alias("all")).collect()}
+        assert counts[True][0] >= 0.9 * counts[True][1] and counts[False][0] <= 0.002 * counts[False][1]
+
+
 def test_odd_tables(spark):
     for scale in ("odd", "sf0.001"):
         n = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").count()
@@ -64,7 +76,9 @@ def test_odd_rows_and_missing_labels(spark):
     scores = {r.doc_id: r.score for r in score_quality(asked, fit_quality(table.drop("quality"), table)).collect()}
     assert scores[1] == scores[2] and scores[None] > 0.5 > scores[5]
     # Nothing to learn from.
-    assert {r.lang_pred for r in identify_languages(asked, fit_language(table.limit(0))).collect()} == {"und"}
+    unlearnt = identify_languages(asked, fit_language(table.limit(0))).collect()
+    assert {(r.lang_pred, r.score) for r in unlearnt} == {("und", 0.0)}
+    assert {r.doc_id for r in unlearnt if r.rejected} == {1, 2, 3}
     assert {round(r.score) for r in score_quality(asked, fit_quality(table.limit(0), table)).collect()} == {1}
     assert {round(r.score) for r in score_quality(asked, fit_quality(table, table.where("quality = 0"))).collect()} == {0}
     assert score_quality(asked.limit(0), fit_quality(table, table)).count() == 0

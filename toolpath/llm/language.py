@@ -6,12 +6,13 @@ the language. Embeddings and softmax are trained together by stochastic gradient
 For scoring, both are multiplied into one table of logits per hashed run.
 
 A temperature fitted on other documents makes the scores probabilities. A text is rejected when it
-has no letter, or when it is long enough to tell (``REJECT_RUNS`` runs) and still scores lower than all
-but ``REJECT_SHARE`` of known text of such length. No text is rejected for being short.
+has no letter, or when its mean logit is below half of what is usual in the language it resembles most:
+runs never met in training add next to nothing. Few runs say little, so the limit grows with their
+number, just slowly enough to keep all but ``REJECT_SHARE`` of known texts cut to every length.
 
 Only the fit uses a sample: ``PER_LANGUAGE`` documents a language, ``EXCERPT`` characters of each.
 Every text is scored whole. Null texts and texts without letters get language ``und`` and score 0;
-so does everything if no language can be learnt. Columns other than doc_id and text are ignored.
+so does everything if no language can be learnt, and then only texts without letters are rejected. Columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ LENGTHS = (2, 3, 4)
 EPOCHS = 5
 RATE = 0.5
 REJECT_SHARE = 0.0005
-REJECT_RUNS = 300
 PIECE = 1 << 20
 FOLDS = 4
 UNKNOWN = "und"
@@ -74,7 +74,8 @@ class LanguageModel:
     languages: list[str]
     logits: np.ndarray
     temperature: float = 1.0
-    reject_below: float = 0.0
+    usual: np.ndarray | None = None  # mean logit of each language's own texts
+    half_runs: float = 0.0  # number of runs at which the limit is half as high as for endless texts
 
     def average(self, text: str) -> tuple[np.ndarray, int]:
         """Mean logits of a whole text, taken piece by piece, and its number of runs."""
@@ -87,11 +88,14 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, probability, and whether the text is rejected."""
-        mean, n = self.average(text or "") if self.languages else (None, 0)
-        if not n:
-            return UNKNOWN, 0.0, True
-        p = softmax(mean / self.temperature)
-        return self.languages[int(p.argmax())], float(p.max()), bool(n >= REJECT_RUNS and p.max() < self.reject_below)
+        mean, n = self.average(text or "")
+        if not n or not self.languages:
+            return UNKNOWN, 0.0, not n
+        best, p = int(mean.argmax()), softmax(mean / self.temperature)
+        return self.languages[best], float(p[best]), bool(self.usual is not None and mean[best] < self.limit(best, n))
+
+    def limit(self, language, runs):
+        return self.usual[language] / 2 * runs / (runs + self.half_runs)
 
 
 def train_embeddings(texts: list[str], y: np.ndarray, classes: int, seed: int = 0) -> np.ndarray:
@@ -130,16 +134,20 @@ def fit_language(documents: DataFrame) -> LanguageModel:
     texts = list(sample["text"])
     fitted = np.arange(len(y)) % 5 != 0
     model = LanguageModel(languages, train_embeddings([t for t, f in zip(texts, fitted) if f], y[fitted], len(languages)))
-    others = [(*m, label) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t))[1]]
+    others = [(*m, label, t) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t))[1]]
     if others:
-        means, runs, truth = (np.array(column) for column in zip(*others))
+        means, truth = (np.array([o[i] for o in others]) for i in (0, 2))
         chosen = np.arange(len(truth)), truth
         loss = lambda t: -np.log(softmax(means / t)[chosen] + 1e-9).mean()
         model.temperature = float(min(np.geomspace(0.2, 20, 60), key=loss))
-        best = softmax(means / model.temperature).max(axis=1)
-        # Short texts score lower, and would set a limit that no long text falls below.
-        long = best[runs >= REJECT_RUNS]
-        model.reject_below = float(min(0.5, np.quantile(long if len(long) else best, REJECT_SHARE)))
+        own = means[chosen]
+        model.usual = np.array([np.median(own[truth == i]) if (truth == i).any() else np.median(own) for i in range(len(languages))])
+        pieces = [model.average(t[: len(t) >> cut]) for *_, t in others for cut in range(8)]
+        found, runs = (np.array(column) for column in zip(*(p for p in pieces if p[1])))
+        best = found.argmax(axis=1)
+        for model.half_runs in np.geomspace(1, 1e6, 61):
+            if (found.max(axis=1) < model.limit(best, runs)).mean() <= REJECT_SHARE:
+                break
     return model
 
 
