@@ -8,8 +8,7 @@ predicted from the counts of all others.
 Counting joins every token of the corpus to corpus-wide counts. To keep that join small, documents
 travel in packets. A packet sends its distinct words and word pairs as sorted 64-bit hashes to the
 tasks that count them, and gets the totals back in the same order. Frequent words are thus one
-number per packet, whatever their share of the corpus. Word pairs are cut to as many bits as
-make a chance meeting of two pairs unlikely (one in a million).
+number per packet, whatever their share of the corpus.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased; every document ends with
 an end token, which also stands before its first word. Null and empty texts are that token alone.
@@ -51,15 +50,15 @@ def restore(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
 
 
-def pairs(words: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
+def pairs(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """A hash for each token and the one before it."""
     current = words[tokens]
     mixed = np.roll(current, 1) * np.uint64(0x9E3779B97F4A7C15) + current
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed ^ (mixed >> np.uint64(29))) >> np.uint64(64 - bits)
+    return mixed ^ (mixed >> np.uint64(29))
 
 
-PACKET = "packet string, doc_ids array<long>, learns array<boolean>, lengths array<long>, words binary, tokens binary, learnt long, total long"
+PACKET = "packet string, doc_ids array<long>, learns array<boolean>, lengths array<long>, words binary, tokens binary, learnt long"
 
 
 def make_packets(documents: DataFrame, learns: Column) -> DataFrame:
@@ -76,7 +75,7 @@ def make_packets(documents: DataFrame, learns: Column) -> DataFrame:
         distinct, tokens = np.unique(hashes, return_inverse=True)
         learnt = sum(n for n, r in zip(lengths, rows) if r[2])
         return (uuid.uuid4().hex, [r[0] for r in rows], [r[2] for r in rows], lengths,
-                shrink(np.diff(distinct, prepend=np.uint64(0))), shrink(tokens), learnt, len(words))
+                shrink(np.diff(distinct, prepend=np.uint64(0))), shrink(tokens), learnt)
 
     def run(batches):
         held, size = [], 0
@@ -90,8 +89,8 @@ def make_packets(documents: DataFrame, learns: Column) -> DataFrame:
         if held:
             yield record([packet(held)])
 
-    types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
-    names = ["packet", "doc_ids", "learns", "lengths", "words", "tokens", "learnt", "total"]
+    types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64()]
+    names = ["packet", "doc_ids", "learns", "lengths", "words", "tokens", "learnt"]
 
     def record(rows):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -103,19 +102,19 @@ def make_packets(documents: DataFrame, learns: Column) -> DataFrame:
 COUNTS = "packet string, kind int, shard int, keys binary, counts binary"
 
 
-def distinct_keys(words: np.ndarray, tokens: np.ndarray, bits: int):
-    """For words and for pairs: sorted distinct keys, where each token's key is, and the key's bits."""
-    yield words, tokens, 64
-    yield *np.unique(pairs(words, tokens, bits), return_inverse=True), bits
+def distinct_keys(words: np.ndarray, tokens: np.ndarray):
+    """For words and for pairs: sorted distinct keys, and where each token's key is."""
+    yield words, tokens
+    yield np.unique(pairs(words, tokens), return_inverse=True)
 
 
-def shard_bounds(keys: np.ndarray, bits: int, shards: int) -> np.ndarray:
+def shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
     """Cuts sorted keys into equal ranges of the key space."""
-    starts = [min((i << bits) // shards, (1 << 64) - 1) for i in range(1, shards)]
+    starts = [(i << 64) // shards for i in range(1, shards)]
     return np.concatenate([[0], np.searchsorted(keys, np.array(starts, np.uint64)), [len(keys)]])
 
 
-def packet_counts(packets: DataFrame, bits: int, shards: int) -> DataFrame:
+def packet_counts(packets: DataFrame, shards: int) -> DataFrame:
     """How often each packet's training documents hold its words and pairs, by range of keys."""
 
     def run(frames):
@@ -123,9 +122,9 @@ def packet_counts(packets: DataFrame, bits: int, shards: int) -> DataFrame:
             for row in frame.itertuples():
                 words, tokens = np.cumsum(restore(row.words), dtype=np.uint64), restore(row.tokens).astype(np.int64)
                 learns, rows = np.repeat(np.array(row.learns, bool), np.array(row.lengths, int)), []
-                for kind, (keys, at, width) in enumerate(distinct_keys(words, tokens, bits)):
+                for kind, (keys, at) in enumerate(distinct_keys(words, tokens)):
                     counts = np.bincount(at[learns], minlength=len(keys))
-                    cuts = shard_bounds(keys, width, shards)
+                    cuts = shard_bounds(keys, shards)
                     for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                         if b > a:
                             gaps = np.diff(keys[a:b], prepend=np.uint64(0))
@@ -153,14 +152,14 @@ def corpus_counts(counts: DataFrame) -> DataFrame:
 COUNTED = "doc_ids array<long>, learns array<boolean>, lengths array<long>, words binary, pairs binary"
 
 
-def count_tokens(packets: DataFrame, totals: DataFrame, bits: int) -> DataFrame:
+def count_tokens(packets: DataFrame, totals: DataFrame) -> DataFrame:
     """Per packet, each token's count in the corpus and that of its pair with the token before."""
 
     def run(packet: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(packet.itertuples())
         words, tokens = np.cumsum(restore(row.words), dtype=np.uint64), restore(row.tokens).astype(np.int64)
         answers, found = answers.sort_values(["kind", "shard"]), []
-        for kind, (_, at, _) in enumerate(distinct_keys(words, tokens, bits)):
+        for kind, (_, at) in enumerate(distinct_keys(words, tokens)):
             found.append(shrink(np.concatenate([restore(t) for t in answers["totals"][answers["kind"] == kind]])[at]))
         return pd.DataFrame({"doc_ids": [row.doc_ids], "learns": [row.learns], "lengths": [row.lengths],
                              "words": [found[0]], "pairs": [found[1]]})
@@ -228,14 +227,11 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_toke
 def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     """Scores all documents with a model of those where ``learns`` holds."""
     packets = stage(make_packets(documents, learns), "packets")
-    n_packets, tokens, total = packets.agg(
-        F.count(F.lit(1)), F.coalesce(F.sum("learnt"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))
-    ).first()
-    bits = min(64, 20 + int(total).bit_length())
-    totals = stage(corpus_counts(packet_counts(packets, bits, max(8, n_packets // 2))), "corpus-counts")
+    n_packets, tokens = packets.agg(F.count(F.lit(1)), F.coalesce(F.sum("learnt"), F.lit(0))).first()
+    totals = stage(corpus_counts(packet_counts(packets, max(8, n_packets // 2))), "corpus-counts")
     by_shard = totals.where("kind = 0").groupBy("shard").agg(F.max("seen").alias("seen"))
     distinct = by_shard.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
-    counted = stage(count_tokens(packets, totals, bits), "counted-tokens")
+    counted = stage(count_tokens(packets, totals), "counted-tokens")
     mixture = learn_mixture(counted, tokens, distinct)
 
     def run(frames):
