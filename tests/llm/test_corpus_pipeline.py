@@ -1,8 +1,11 @@
 """The pipeline's stages, each against what its input calls for. Texts are made up for the test."""
 
+import pathlib
 import random
+import re
 
 import corpus_pipeline
+from toolpath.session import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -28,7 +31,10 @@ def test_decisions_take_effect(spark, tmp_path):
         gone.append(ids(docs) - ids(kept))
         docs = kept
     assert gone == [{100, 105}, {0}, {103}, {104}]  # of equal texts the longest original stays
+    folder = pathlib.Path(re.sub("^file:", "", shared_folder(spark))) / "llm"
+    before = set(folder.iterdir())
     packs = corpus_pipeline.run(spark, root)
+    assert [p.name.rpartition("-")[0] for p in set(folder.iterdir()) - before] == ["packing"]
     assert {r.doc_id for r in packs.select("doc_id").collect()} == ids(docs)
 
 
@@ -46,3 +52,15 @@ def test_rows_with_shared_or_missing_ids(spark, tmp_path):
         docs = corpus_pipeline.stage(apply(spark, docs, root), "test")
     kept = sorted(((r.doc_id, r.text) for r in docs.collect()), key=repr)
     assert kept == sorted([(1, a), (2, b), (3, c), (4, d), (None, e)], key=repr)
+
+
+def test_corpora_without_languages_and_empty_ones(spark, tmp_path):
+    """Nothing can be learnt from a raw crawl, so only texts without letters go."""
+    draw = random.Random(4)
+    text = lambda: " ".join("".join(draw.choices("aeimnorst", k=6)) for _ in range(60))
+    rows = [(i, text(), None, None, None) for i in range(8)] + [(8, "123 !", None, None, None)]
+    for name, kept in (("crawl", set(range(8))), ("empty", set())):
+        root = f"{tmp_path}/{name}"
+        spark.createDataFrame(rows if kept else [], SCHEMA).write.parquet(f"{root}/documents.parquet")
+        spark.createDataFrame([(1, text())], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+        assert {r.doc_id for r in corpus_pipeline.run(spark, root).select("doc_id").collect()} == kept

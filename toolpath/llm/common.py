@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +14,44 @@ from pyspark.sql import functions as F
 from toolpath.session import shared_folder
 
 
+folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder of its own for one run, in the cluster's shared storage."""
-    return f"{shared_folder(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_folder(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
+    if folders.get() is not None:
+        folders.get().append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes the run folders made within it at its end, when their tables must no longer be needed.
+
+    Yields the list of these folders; one taken off the list stays, one put on it goes too.
+    """
+    made: list[str] = []
+    token = folders.set(made)
+    try:
+        yield made
+    finally:
+        folders.reset(token)
+        conf, Path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for path in map(Path, made):
+            path.getFileSystem(conf).delete(path, True)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to shared storage and reads it back.
 
     Later steps then start from files that outlive any executor, and Spark plans their
-    joins from the true size of the table.
+    joins from the true size of the table. It stays until the ``scratch`` around it ends.
     """
-    path = run_folder(df.sparkSession, name)
+    return store(df, run_folder(df.sparkSession, name))
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
