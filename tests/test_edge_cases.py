@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from test_golden_day import SCHEMA
 from toolpath.operators import cycles
-from toolpath.operators.reports import machine_coverage
+from toolpath.operators.reports import day_counts, machine_coverage
 from toolpath.plans import calendar
 from toolpath.plans.motion import MotionPlan
 from toolpath.settings import Settings
@@ -135,5 +135,5 @@ def test_a_wrong_clock_adds_one_day(spark):
     roster = spark.createDataFrame([("M1", 1), ("M2", 2)], "machine string, roster_pos long")
     days = [dt.date(1970, 1, 1), dt.date(2024, 9, 2), dt.date(9999, 12, 31)]
     events = spark.createDataFrame([(dt.datetime(d.year, d.month, d.day, 8), "M1", "ana") for d in days], "event_time timestamp_ntz, machine string, user_name string")
-    got = {(r.report_date, r.machine): r.coverage for r in machine_coverage(events, roster, Settings()).collect()}
+    got = {(r.report_date, r.machine): r.coverage for r in machine_coverage(day_counts(events, Settings()), roster).collect()}
     assert got == {(d, m): c for d in days for m, c in [("M1", "active"), ("M2", "no_events")]}

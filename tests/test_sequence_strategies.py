@@ -34,6 +34,6 @@ def test_chunked_equals_window(spark, scale):
 
 def test_auto_picks_chunks_only_for_a_hot_machine_day(spark):
     plant = Plant(spark, data_dir("sf0.001"))
-    scoped = MotionPlan(plant.events, plant.roster, plant.settings()).scoped
-    assert auto_sequence(scoped).name == "window"
-    assert auto_sequence(scoped, hot_key_rows=10).name == "chunked"
+    counts = MotionPlan(plant.events, plant.roster, plant.settings()).day_counts
+    assert auto_sequence(counts).name == "window"
+    assert auto_sequence(counts, hot_key_rows=10).name == "chunked"

@@ -38,26 +38,30 @@ def roster_calendar(days: DataFrame, roster: DataFrame) -> DataFrame:
     return grid if found else grid.limit(0)
 
 
-def machine_coverage(events: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
-    """For each day with data and roster machine: active, only_excluded or no_events.
+def day_counts(events: DataFrame, settings: Settings) -> DataFrame:
+    """Timed rows per day and machine, all and without excluded accounts, from one read of the log.
 
-    The log is read once: its counts by day and machine are stored, and the days with data
-    and the roster machines' counts both come from them.
+    Stored, since several questions are answered from them: which days have data, which machines
+    were active, and how large the largest machine-day is.
     """
-    roster = as_dimension(roster)
     shared_folder(events.sparkSession)
-    daily = events.filter(F.col("event_time").isNotNull()).groupBy(
+    return events.filter(F.col("event_time").isNotNull()).groupBy(
         F.to_date("event_time").alias("report_date"), "machine"
     ).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(~excluded_user("user_name", settings.excluded_users)).alias("_kept"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~excluded_user("user_name", settings.excluded_users)).alias("kept"),
     ).checkpoint()
+
+
+def machine_coverage(daily: DataFrame, roster: DataFrame) -> DataFrame:
+    """For each day with data and roster machine: active, only_excluded or no_events; from ``day_counts``."""
+    roster = as_dimension(roster)
     days = daily.select("report_date").distinct()
     counts = roster.join(daily, "machine", "left_semi", ["machine"])
     grid = roster_calendar(days, roster)
     cov = grid.join(counts, ["report_date", "machine"], "left")
     coverage = (
-        F.when(F.col("_kept") > 0, "active").when(F.col("_rows") > 0, "only_excluded").otherwise("no_events")
+        F.when(F.col("kept") > 0, "active").when(F.col("rows") > 0, "only_excluded").otherwise("no_events")
     )
     return cov.select("report_date", "machine", "roster_pos", coverage.alias("coverage"))
 

@@ -90,10 +90,14 @@ def measure_runs(runs: DataFrame, settings: Settings) -> DataFrame:
     return reclassify_stationary(r)
 
 
+def number_intervals(runs: DataFrame, seq=WINDOW) -> DataFrame:
+    """Gives consecutive runs of one state the same interval_id."""
+    return state_runs(runs, "is_stopped", "run_id", "interval_id", seq, "start_time")
+
+
 def merge_runs(runs: DataFrame, settings: Settings, seq=WINDOW) -> DataFrame:
     """Consecutive runs of one state merge into the final moving and stopped intervals."""
-    r = state_runs(runs, "is_stopped", "run_id", "interval_id", seq, "start_time")
-    return r.groupBy(*KEY, "interval_id").agg(
+    return number_intervals(runs, seq).groupBy(*KEY, "interval_id").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         first_non_null("x_start", "run_id").alias("x_start"),

@@ -97,14 +97,8 @@ class ChunkedSequence:
 WINDOW = WindowSequence()
 
 
-def largest_machine_day(scoped: DataFrame) -> int:
-    """Rows of the largest machine-day (one aggregate, combined map-side)."""
-    n = scoped.groupBy(*KEY).count().agg(F.max("count")).first()[0]
-    return int(n or 0)
-
-
-def auto_sequence(scoped: DataFrame, hot_key_rows: int | None = None):
-    """Windows unless some machine-day is too large for one task."""
-    conf = scoped.sparkSession.conf.get("spark.toolpath.hotKeyRows", None)
+def auto_sequence(counts: DataFrame, hot_key_rows: int | None = None):
+    """Windows unless some machine-day is too large for one task; ``counts`` has its rows as ``kept``."""
+    conf = counts.sparkSession.conf.get("spark.toolpath.hotKeyRows", None)
     limit = hot_key_rows if hot_key_rows is not None else int(conf) if conf else DEFAULT_HOT_KEY_ROWS
-    return ChunkedSequence() if largest_machine_day(scoped) > limit else WINDOW
+    return ChunkedSequence() if (counts.agg(F.max("kept")).first()[0] or 0) > limit else WINDOW

@@ -22,7 +22,7 @@ from toolpath.operators import cycles, reports, runs
 from toolpath.plans import calendar
 from toolpath.plans.motion import MotionPlan
 from toolpath.settings import Settings
-from toolpath.sources.store import path_exists, read_store, write_by_date
+from toolpath.sources.store import only_dates, path_exists, read_store, store_by_date, write_by_date
 
 LEDGER_SCHEMA = "report_date date, recorded_at timestamp_ntz, has_data boolean"
 TOTALS_SCHEMA = (
@@ -85,18 +85,10 @@ def report_tables(plan: MotionPlan, intervals: DataFrame | None = None) -> Repor
     )
 
 
-def only_dates(df: DataFrame, dates: list | None) -> DataFrame:
-    """Rows of the listed dates (a literal list: Parquet partition pruning applies)."""
-    return df if dates is None else df.filter(F.col("report_date").isin(list(dates)))
-
-
-def store_intervals(plan: MotionPlan, root: str, dates: list | None = None) -> DataFrame:
+def store_intervals(plan: MotionPlan, root: str, dates: list) -> DataFrame:
     """Writes the interval table and reads it back, cutting the lineage of the motion plan."""
     iv = plan.intervals.select(*runs.INTERVAL_COLUMNS)
-    path = f"{root}/intervals"
-    write_by_date(iv, path, dates, sort_within=["machine", "interval_id"])
-    stored = only_dates(read_store(plan.events.sparkSession, path, iv.schema), dates)
-    return stored.select(*runs.INTERVAL_COLUMNS)
+    return store_by_date(iv, f"{root}/intervals", dates, ["machine", "interval_id"])
 
 
 def store_report_tables(plan: MotionPlan, root: str, dates: list | None = None) -> dict[str, DataFrame]:
@@ -105,9 +97,11 @@ def store_report_tables(plan: MotionPlan, root: str, dates: list | None = None)
     Intervals are written first and every other table is derived from the stored
     copy, so all tables of a date come from one consistent set of intervals. The
     report intervals (with cycle ids) feed five tables and are kept persisted while
-    those are written.
+    those are written. ``dates`` are the days the run covers, by default all that its events have;
+    only their rows are returned, and those that have become empty are cleared.
     """
     spark = plan.events.sparkSession
+    dates = plan.dates if dates is None else dates
     stored = store_intervals(plan, root, dates)
     tables = report_tables(plan, stored)
     rep = tables.rep.persist(StorageLevel.MEMORY_AND_DISK)

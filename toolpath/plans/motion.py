@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from toolpath.functions.exprs import KEY
 from toolpath.functions.joins import Dimension, as_dimension
 from toolpath.operators import cycles, reports, runs, steps
 from toolpath.operators import sequence as sequencing
@@ -40,9 +41,20 @@ class MotionPlan:
     def scoped(self) -> DataFrame:
         return steps.scope_events(self.events, self.roster, self.settings)
 
+    @cached_property
+    def day_counts(self) -> DataFrame:
+        return reports.day_counts(self.events, self.settings)
+
+    @cached_property
+    def dates(self) -> list:
+        """Every day with data, in scope or not: the days that a run over these events covers."""
+        return sorted(r[0] for r in self.day_counts.select("report_date").distinct().collect())
+
     @cached_property
     def sequence(self):
-        return self._sequence if self._sequence is not None else sequencing.auto_sequence(self.scoped)
+        if self._sequence is not None:
+            return self._sequence
+        return sequencing.auto_sequence(self.roster.join(self.day_counts, "machine", "left_semi", ["machine"]))
 
     @cached_property
     def ordered(self) -> DataFrame:
@@ -64,6 +76,11 @@ class MotionPlan:
     def runs(self) -> DataFrame:
         return runs.measure_runs(self.collapsed, self.settings)
 
+    @cached_property
+    def run_intervals(self) -> DataFrame:
+        """Which interval each run became part of."""
+        return runs.number_intervals(self.runs, self.sequence).select(*KEY, "run_id", "interval_id")
+
     @cached_property
     def intervals(self) -> DataFrame:
         return runs.merge_runs(self.runs, self.settings, self.sequence)
@@ -82,7 +99,7 @@ class MotionPlan:
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return reports.machine_coverage(self.events, self.roster, self.settings)
+        return reports.machine_coverage(self.day_counts, self.roster)
 
     @cached_property
     def totals(self) -> DataFrame:

@@ -15,7 +15,7 @@ from toolpath.functions.exprs import KEY
 from toolpath.operators import cycles, reports, runs, steps
 from toolpath.plans.motion import MotionPlan
 from toolpath.session import new_store
-from toolpath.sources.store import read_store, write_by_date
+from toolpath.sources.store import store_by_date
 from toolpath.sources.tables import EVENT_COLUMNS, Plant
 
 DEFAULT_DAY = dt.date(2024, 9, 10)
@@ -104,10 +104,9 @@ def coordinate_resets(spark: SparkSession, root: str) -> DataFrame:
 
 def motion_steps(spark: SparkSession, root: str) -> DataFrame:
     """The step table, stored partitioned by report_date and read back."""
-    df = _plan(spark, root).steps.select(*steps.STEP_COLUMNS)
-    path = new_store(spark, "steps")
-    write_by_date(df, path, sort_within=["machine", "step_no"])
-    return read_store(spark, path, df.schema, list(steps.STEP_COLUMNS))
+    plan = _plan(spark, root)
+    df = plan.steps.select(*steps.STEP_COLUMNS)
+    return store_by_date(df, new_store(spark, "steps"), plan.dates, ["machine", "step_no"])
 
 
 # -- runs ------------------------------------------------------------------------------
@@ -163,10 +162,9 @@ def merge_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def motion_intervals(spark: SparkSession, root: str) -> DataFrame:
     """The interval table, stored partitioned by report_date and read back."""
-    df = _plan(spark, root).intervals.select(*runs.INTERVAL_COLUMNS)
-    path = new_store(spark, "intervals")
-    write_by_date(df, path, sort_within=["machine", "interval_id"])
-    return read_store(spark, path, df.schema, list(runs.INTERVAL_COLUMNS))
+    plan = _plan(spark, root)
+    df = plan.intervals.select(*runs.INTERVAL_COLUMNS)
+    return store_by_date(df, new_store(spark, "intervals"), plan.dates, ["machine", "interval_id"])
 
 
 # -- intervals to report figures -------------------------------------------------------

@@ -8,8 +8,8 @@ are overwritten with an empty file set, so they do not keep stale rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.storagelevel import StorageLevel
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -20,20 +20,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def existing_partitions(spark: SparkSession, path: str, partition_col: str = "report_date") -> set[str]:
-    """Partition values present as folders of a table (a file listing, no Spark job)."""
-    if not path_exists(spark, path):
-        return set()
+def stored_files(spark: SparkSession, path: str, dates: list, partition_col: str = "report_date") -> dict[object, set[str]]:
+    """Names of the files that a table holds for each of ``dates`` (file listings, no Spark job)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    prefix = f"{partition_col}="
-    out = set()
-    for st in p.getFileSystem(conf).listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            out.add(name[len(prefix):])
-    return out
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(conf)
+    if not system.exists(root):
+        return {}
+    folders = {f.getPath().getName(): f.getPath() for f in system.listStatus(root)}
+    named = {d: folders.get(f"{partition_col}={d.isoformat()}") for d in dates}
+    return {d: {f.getPath().getName() for f in system.listStatus(folder)} for d, folder in named.items() if folder}
 
 
 def write_by_date(
@@ -46,15 +43,11 @@ def write_by_date(
     """Replaces the given dates of a date-partitioned table with ``df``'s rows.
 
     ``dates`` lists every date the run covers; those without rows in ``df`` are
-    emptied. Only partitions that receive rows or are listed change. Which dates
-    received rows is only computed when a listed date already has a folder.
+    emptied. Only partitions that receive rows or are listed change. A listed date that
+    keeps its old files has received no rows.
     """
     spark = df.sparkSession
-    dates = sorted(set(dates or []))
-    stored = existing_partitions(spark, path, partition_col) if dates else set()
-    stale = [d for d in dates if d.isoformat() in stored]
-    if stale:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    before = stored_files(spark, path, sorted(set(dates or [])), partition_col)
     # Rebalance on the date: adaptive execution splits oversized partitions (a heavy
     # date is spread over several writers) and merges small ones from the measured
     # shuffle sizes, so files are of a reasonable size without a sampling pass.
@@ -67,16 +60,23 @@ def write_by_date(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if not stale:
-        return
-    candidates = spark.createDataFrame([(d,) for d in stale], f"{partition_col} date")
-    written = df.select(partition_col).distinct()
-    cleared = [r[0] for r in candidates.join(written, partition_col, "left_anti").collect()]
-    df.unpersist()
-    data_schema = StructType([f for f in df.schema.fields if f.name != partition_col])
-    empty = spark.createDataFrame([], data_schema)
-    for d in cleared:
-        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={d.isoformat()}")
+    after = stored_files(spark, path, list(before), partition_col)
+    cleared = [d for d, files in before.items() if files & after.get(d, set())]
+    if cleared:
+        empty = spark.createDataFrame([], StructType([f for f in df.schema.fields if f.name != partition_col]))
+        for d in cleared:
+            empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={d.isoformat()}")
+
+
+def only_dates(df: DataFrame, dates: list) -> DataFrame:
+    """Rows of the listed dates (a literal list: Parquet partition pruning applies)."""
+    return df.filter(F.col("report_date").isin(list(dates)))
+
+
+def store_by_date(df: DataFrame, path: str, dates: list, sort_within: list[str] | None = None) -> DataFrame:
+    """Stores a run's rows and reads back the dates it covered, whatever else the table holds."""
+    write_by_date(df, path, dates, sort_within=sort_within)
+    return only_dates(read_store(df.sparkSession, path, df.schema, df.columns), dates)
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType, columns: list[str] | None = None) -> DataFrame:
