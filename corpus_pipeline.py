@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolpath.functions.joins import join_dimension
-from toolpath.llm.common import stage
+from toolpath.llm.common import run_folder, scratch, stage, store
 from toolpath.llm.exact_dedup import exact_duplicates
 from toolpath.llm.language import fit_language, identify_languages
 from toolpath.llm.near_dedup import near_duplicates
@@ -92,10 +92,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents of a folder; each result is stored before the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Applies all stages to the documents of a folder; each result is stored before the next stage.
+
+    In the end only the last result is left in the shared folder.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), []
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = run_folder(spark, name.replace(" ", "-"))
+        with scratch(spark) as made:
+            docs = store(apply(spark, docs, sf_dir), path)
+            made += before
+        before = [path]
     return docs
 
 
