@@ -49,7 +49,7 @@ def test_given_documents(spark):
     assert sorted(map(tuple, document_collocations(spark, root).collect())) == want
 
 
-@pytest.mark.parametrize("limits", [{}, {"SORTED_SUFFIXES": 3, "MAX_MARKS": 64}])
+@pytest.mark.parametrize("limits", [{}, {"SORTED_SUFFIXES": 40, "HELD_SUFFIXES": 10, "MAX_MARKS": 128}])
 def test_short_pieces_in_several_languages(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(module, name, value)

@@ -5,7 +5,9 @@ five words. Suffixes are routed by their leading words, so that all that start a
 a three-way quicksort word by word: those equal to the pivot so far are the occurrences of a phrase, and
 parts with too few of them are abandoned at once. No suffix goes further than its words, and then its
 pairs of words, are frequent. These are recognised by marks in a bit field of limited size, which may
-let a rare one through but never holds a frequent one back.
+let a rare one through but never holds a frequent one back. Suffixes travel in lists, one for each route
+and task, and the number of routes keeps what one sort has to hold at about ``SORTED_SUFFIXES``. Those of a
+pair more frequent than that are dealt over all routes, and their counts added up afterwards.
 
 A phrase is scored by its weakest cut in two: its count times all words of the language, divided by the
 counts of both parts (in thousandths, rounded down). Phrases that occur only inside one longer phrase
@@ -20,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -38,7 +41,8 @@ PHRASES = 2000
 ENDS = b".,;:!?\n\x0b\x0c\r"
 PREPARED = bytes.maketrans(ENDS + bytes(range(65, 91)), b"." * len(ENDS) + bytes(range(97, 123)))
 MAX_MARKS = 1 << 27
-SORTED_SUFFIXES = 1 << 19
+SORTED_SUFFIXES = 1 << 20
+HELD_SUFFIXES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 # In decimals, since the products may pass 64 bits.
 SCORE = """1000 * cast(a as decimal(17, 0)) * cast(n as decimal(17, 0))
@@ -89,7 +93,11 @@ def over_texts(documents: DataFrame, find, schema: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(find(read_words(part)), schema=layout)
 
     layout = pa.schema([(f.split()[0], pa.string() if f.endswith("string") else pa.int64()) for f in schema.split(", ")])
-    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, schema)
+    return with_language(documents).mapInArrow(run, schema)
+
+
+def with_language(documents: DataFrame) -> DataFrame:
+    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
 
 def count_words(words: Words) -> list[pa.Array]:
@@ -125,21 +133,56 @@ def pair_hashes(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashed[:-1] * ODD + hashed[1:], known[:-1] & known[1:] & ~words.ends[:-1]
 
 
-def suffixes(words: Words, frequent: np.ndarray, frequent_pairs: np.ndarray) -> list[pa.Array]:
-    """Suffixes of at least two words whose pairs are all frequent, as text, with their counts."""
+LISTS = "route int, whole boolean, lang array<string>, suffix array<string>, count array<long>"
+
+
+def suffixes(words: Words, frequent: np.ndarray, frequent_pairs: np.ndarray, large: np.ndarray, routes: int) -> pa.Table:
+    """Suffixes of at least two words whose pairs are all frequent: list they go to, lang, text and count.
+
+    Lists come in twos, for suffixes that meet all others with their leading words, and for the rest.
+    """
     hashes, joined = pair_hashes(words, frequent)
-    joined &= marked(frequent_pairs, hashes)
+    joined = np.append(joined & marked(frequent_pairs, hashes), np.zeros(LONGEST, bool))
     at = np.flatnonzero(joined)
-    joined = np.append(joined, np.zeros(LONGEST, bool))
-    columns, inside = [words.lang[at], words.numbers[at], words.numbers[at + 1]], np.ones(len(at), bool)
-    for i in range(1, LONGEST - 1):
+    columns, inside = [words.numbers[at]], np.ones(len(at), bool)
+    for i in range(LONGEST - 1):
         inside = inside & joined[at + i]
         columns.append(np.where(inside, words.numbers[np.minimum(at + i + 1, len(words.numbers) - 1)], -1))
-    rows, counts = np.unique(np.stack(columns, axis=1).astype(np.int32), axis=0, return_counts=True)
-    there = rows[:, 1:] >= 0
+    alike = words.lang[at].astype(np.int64)
+    for column in columns:
+        alike = pd.factorize(alike * (len(words.distinct) + 1) + column + 1)[0]
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(alike), prepend=-1))
+    rows, lead = np.stack(columns, axis=1)[first], hashes[at[first]]
+    split, there = marked(large, lead), rows >= 0
     ends = pa.array(np.concatenate([[0], np.cumsum(there.sum(axis=1))]), pa.int32())
-    texts = pc.binary_join(pa.ListArray.from_arrays(ends, words.distinct.take(pa.array(rows[:, 1:][there]))), " ")
-    return [words.langs.take(pa.array(rows[:, 0])), texts, pa.array(counts)]
+    texts = pc.binary_join(pa.ListArray.from_arrays(ends, words.distinct.take(pa.array(rows[there]))), " ")
+    deal = lead ^ (lead >> np.uint64(32)) ^ np.where(split, at[first], 0).astype(np.uint64)
+    place = (deal % np.uint64(routes)).astype(np.int64) * 2 + ~split
+    langs = words.langs.take(pa.array(words.lang[at][first]))
+    return pa.table([pa.array(place), langs, texts, pa.array(np.bincount(alike))], ["list", "lang", "suffix", "count"])
+
+
+def list_suffixes(batches, find):
+    """Collects suffixes of many texts and yields their lists."""
+
+    def lists(parts: list[pa.Table]) -> pa.RecordBatch:
+        rows = pa.concat_tables(parts).sort_by("list").combine_chunks()
+        place = rows.column("list").to_numpy()
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        ends = pa.array(np.append(first, len(place)), pa.int32())
+        whole = pa.array(place[first] % 2 == 1)
+        joined = [pa.ListArray.from_arrays(ends, rows.column(c).combine_chunks()) for c in ("lang", "suffix", "count")]
+        return pa.RecordBatch.from_arrays([pa.array(place[first] // 2, pa.int32()), whole, *joined], ["route", "whole", "lang", "suffix", "count"])
+
+    held = []
+    for batch in batches:
+        for part in text_groups(batch):
+            held.append(find(read_words(part)))
+            if sum(t.num_rows for t in held) >= HELD_SUFFIXES:
+                yield lists(held)
+                held = []
+    if held:
+        yield lists(held)
 
 
 def sorted_phrases(words: np.ndarray, counts: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -165,44 +208,36 @@ def sorted_phrases(words: np.ndarray, counts: np.ndarray, least: int) -> list[tu
 
 
 def sort_suffixes(batches, least: int):
-    """Reads suffixes in order of their leading words, and sorts those of many leading words at a time."""
-
-    def phrases(rows: pa.Table):
-        for whole in (True, False):
-            part = rows.filter(pc.equal(rows.column("parts"), 1) if whole else pc.greater(rows.column("parts"), 1)).combine_chunks()
-            if not part.num_rows:
-                continue
-            split = pc.split_pattern(part.column("suffix").combine_chunks(), " ")
-            numbers, distinct = word_numbers(split.flatten())
-            lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-            words = np.full((len(lengths), LONGEST + 1), -1, np.int32)
-            words[:, 0] = word_numbers(part.column("lang").combine_chunks())[0]
-            words[:, 1:][np.arange(LONGEST) < lengths[:, None]] = numbers
-            # A part of the suffixes of very frequent leading words can't tell alone what is rare.
-            found = sorted_phrases(words, part.column("count").to_numpy(), least if whole else 1)
-            found = np.array([f for f in found if f[1] > 2], np.int64).reshape(-1, 3)
-            there = np.arange(1, LONGEST + 1) < found[:, 1:2]
-            ends = pa.array(np.concatenate([[0], np.cumsum(there.sum(axis=1))]), pa.int32())
-            named = distinct.take(pa.array(words[found[:, 0], 1:][there]))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("lang").combine_chunks().take(pa.array(found[:, 0])),
-                 pc.binary_join(pa.ListArray.from_arrays(ends, named), " "), pa.array(found[:, 2])],
-                ["lang", "phrase", "count"],
-            )
-
-    held, size = [], 0
+    """Reads lists in order of their routes, and counts the phrases of one route after the other."""
+
+    def phrases(lists: list[dict]) -> pa.RecordBatch:
+        lang, suffix, count = (pa.concat_arrays([row[c].values for row in lists]) for c in ("lang", "suffix", "count"))
+        split = pc.split_pattern(suffix, " ")
+        numbers, distinct = word_numbers(split.flatten())
+        lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        words = np.full((len(lengths), LONGEST + 1), -1, np.int32)
+        words[:, 0] = word_numbers(lang)[0]
+        words[:, 1:][np.arange(LONGEST) < lengths[:, None]] = numbers
+        # Some suffixes of very frequent leading words can't tell alone what is rare.
+        found = sorted_phrases(words, count.to_numpy(), least if lists[0]["whole"].as_py() else 1)
+        found = np.array([f for f in found if f[1] > 2], np.int64).reshape(-1, 3)
+        there = np.arange(1, LONGEST + 1) < found[:, 1:2]
+        ends = pa.array(np.concatenate([[0], np.cumsum(there.sum(axis=1))]), pa.int32())
+        named = pc.binary_join(pa.ListArray.from_arrays(ends, distinct.take(pa.array(words[found[:, 0], 1:][there]))), " ")
+        return pa.RecordBatch.from_arrays([lang.take(pa.array(found[:, 0])), named, pa.array(found[:, 2])], ["lang", "phrase", "count"])
+
+    held, at = [], None
     for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= SORTED_SUFFIXES:
-            rows = pa.Table.from_batches(held)
-            keys = pa.concat_arrays(rows.column("route").chunks).to_numpy()
-            cut = int(np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[-1])
-            yield from phrases(rows.slice(0, cut))
-            held = rows.slice(cut).to_batches()
-            size -= cut
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            key = row["route"].as_py(), row["whole"].as_py()
+            if held and key != at:
+                yield phrases(held)
+                held = []
+            held.append(row)
+            at = key
     if held:
-        yield from phrases(pa.Table.from_batches(held))
+        yield phrases(held)
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -219,21 +254,19 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFram
         return [pa.array(column) for column in np.unique(hashes[joined].view(np.int64), return_counts=True)]
 
     pairs = over_texts(documents, count_pairs, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    frequent_pairs = marks(stage(pairs.where(F.col("count") >= least).select("hash"), "frequent-pairs"))
-
-    found = over_texts(documents, lambda w: suffixes(w, frequent, frequent_pairs), "lang string, suffix string, count long")
-    found = stage(found.groupBy("lang", "suffix").agg(F.sum("count").alias("count")), "suffixes")
-    led = found.withColumn("route", F.xxhash64("lang", F.substring_index("suffix", " ", 2)))
-    large = led.groupBy("route").count().where(F.col("count") > SORTED_SUFFIXES)
-    large = stage(large.select("route", F.ceil(F.col("count") / SORTED_SUFFIXES).alias("parts")), "frequent-leads")
-    routed = join_dimension(led, large, "route", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    routed = routed.withColumn("route", F.when(F.col("parts") == 1, F.col("route")).otherwise(
-        F.xxhash64("route", F.pmod(F.xxhash64("suffix"), "parts"))
-    ))
+    pairs = stage(pairs.where(F.col("count") >= least), "frequent-pairs")
+    frequent_pairs, large = marks(pairs), marks(pairs.where(F.col("count") > SORTED_SUFFIXES))
+    total = pairs.agg(F.sum("count")).first()[0] or 0
+    routes = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SORTED_SUFFIXES))
+
+    def run(batches):
+        return list_suffixes(batches, lambda words: suffixes(words, frequent, frequent_pairs, large, routes))
+
     phrases = (
-        routed.select("lang", "suffix", "count", "route", "parts")
-        .repartition("route")
-        .sortWithinPartitions("route")
+        with_language(documents)
+        .mapInArrow(run, LISTS)
+        .repartition(routes, "route")
+        .sortWithinPartitions("route", "whole")
         .mapInArrow(lambda batches: sort_suffixes(batches, least), "lang string, phrase string, count long")
         .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
