@@ -69,3 +69,18 @@ WHERE NOT is_stopped AND dt_s IS NOT NULL AND x_pos IS NOT NULL AND y_pos IS NOT
 GROUP BY ALL
 """,
 }
+
+CFG = "cfg AS (SELECT * FROM plant_settings LIMIT 1)"
+LIMITS = "cfg AS (SELECT * REPLACE ({gap}::DOUBLE AS max_gap_s, {run}::DOUBLE AS min_run_s) FROM plant_settings LIMIT 1)"
+
+# The whole chain once for each pair of limits.
+MACHINE_USE_SQL["threshold_sensitivity"] = " UNION ALL ".join(
+    "SELECT * FROM (" + MOTION_CHAIN.replace(CFG, LIMITS.format(gap=gap, run=run)) + f"""
+SELECT machine, {gap}::DOUBLE AS max_gap_s, {run}::DOUBLE AS min_run_s,
+       coalesce(sum(date_diff('microsecond', start_time, end_time)) FILTER (WHERE moving), 0) / 1e6 AS motion_s,
+       coalesce(sum(date_diff('microsecond', start_time, end_time)) FILTER (WHERE NOT moving), 0) / 1e6 AS stop_s,
+       count(DISTINCT (report_date, cycle_id)) AS n_cycles
+FROM rep GROUP BY machine)"""
+    for gap in (2, 3, 5, 10)
+    for run in (5, 10, 20, 30)
+)
