@@ -12,7 +12,8 @@ number, just slowly enough to keep all but ``REJECT_SHARE`` of known texts cut t
 
 Only the fit uses a sample: ``PER_LANGUAGE`` documents a language, ``EXCERPT`` characters of each.
 Every text is scored whole. Null texts and texts without letters get language ``und`` and score 0;
-so does everything if no language can be learnt, and then only texts without letters are rejected. Columns other than doc_id and text are ignored.
+so does everything if no language can be learnt, and then only texts without letters are rejected.
+doc_id must be a number; columns other than it and text are ignored.
 """
 
 from __future__ import annotations

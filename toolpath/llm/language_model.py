@@ -12,7 +12,7 @@ number per packet, whatever their share of the corpus.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased; every document ends with
 an end token, which also stands before its first word. Null and empty texts are that token alone.
-Without training documents all scores are uniform. Further columns are ignored.
+Without training documents all scores are uniform. doc_id must be a number; further columns are ignored.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ than all pairs, so that dense groups stay linear in size; components then join t
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased. Fewer than three words
 make one shingle; no words (or null text) give fingerprint 0, which links like any other. A
-component's id is its smallest doc_id, null only if it has no other. Further columns are ignored.
+component's id is its smallest doc_id, a number, null only if it has no other. Further columns are ignored.
 """
 
 from __future__ import annotations

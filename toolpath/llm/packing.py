@@ -6,7 +6,8 @@ emptiest pattern that has room, and patterns carry counts instead of documents.
 ranked within their length, and the rank says which copy of which pattern a piece goes to.
 
 Null and empty texts are one end id. Rows that repeat a doc_id are packed one by one, in no
-particular order between them. An empty table gives no sequences. Further columns are ignored.
+particular order between them. An empty table gives no sequences. doc_id must be a number; further
+columns are ignored.
 """
 
 from __future__ import annotations

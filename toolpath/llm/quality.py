@@ -9,7 +9,8 @@ Only the fit uses a sample: ``PER_LABEL`` documents of each label, ``EXCERPT`` c
 Every text is scored whole. Short texts lean towards the average good text in proportion to how
 little they say, so null and empty ones get one fixed score. Without labels of both kinds
 every score is the share of good labels, or 1. Documents with contradicting labels train both sides.
-Columns other than doc_id and text are ignored.
+doc_id must be a number;
+columns other than it and text are ignored.
 """
 
 from __future__ import annotations
