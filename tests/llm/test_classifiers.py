@@ -57,6 +57,9 @@ def test_texts_in_an_unlearnt_language_are_rejected(spark):
         counts = {r.unlearnt: (r.rejected, r.all) for r in found.groupBy((F.col("lang") == lang).alias("unlearnt")).agg(
             F.count_if("rejected").alias("rejected"), F.count(F.lit(1)).alias("all")).collect()}
         assert counts[True][0] >= 0.9 * counts[True][1] and counts[False][0] <= 0.002 * counts[False][1]
+    # Texts that pass from one known language to another are no unknown ones.
+    halves = [[r.text for r in documents.where(f"lang = '{lang}' and length(text) > 600 and doc_id % 4 = 2").limit(40).collect()] for lang in ("en", "fr")]
+    assert not any(model.predict(a[:500] + " " + b[:500])[2] for a, b in zip(*halves))
 
 
 def test_odd_tables(spark):

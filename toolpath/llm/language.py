@@ -6,9 +6,10 @@ the language. Embeddings and softmax are trained together by stochastic gradient
 For scoring, both are multiplied into one table of logits per hashed run.
 
 A temperature fitted on other documents makes the scores probabilities. A text is rejected when it
-has no letter, or when its mean logit is below half of what is usual in the language it resembles most:
-runs never met in training add next to nothing. Few runs say little, so the limit grows with their
-number, just slowly enough to keep all but ``REJECT_SHARE`` of known texts cut to every length.
+has no letter, or when its runs speak too weakly for any language: each run's highest logit, on average,
+stays below ``FAMILIAR`` of what is usual. Runs rarely met in training have low logits, while a text in
+several known languages has high ones and stays. Few runs say little, so the limit grows with their number,
+just slowly enough to keep all but ``REJECT_SHARE`` of known texts cut to every length.
 
 Only the fit uses a sample: ``PER_LANGUAGE`` documents a language, ``EXCERPT`` characters of each.
 Every text is scored whole. Null texts and texts without letters get language ``und`` and score 0;
@@ -36,6 +37,7 @@ DIMENSIONS = 16
 LENGTHS = (2, 3, 4)
 EPOCHS = 5
 RATE = 0.5
+FAMILIAR = 0.76
 REJECT_SHARE = 0.0005
 PIECE = 1 << 20
 FOLDS = 4
@@ -75,28 +77,32 @@ class LanguageModel:
     languages: list[str]
     logits: np.ndarray
     temperature: float = 1.0
-    usual: np.ndarray | None = None  # mean logit of each language's own texts
+    usual: float = 0.0  # highest logit of a run, on average over known texts
     half_runs: float = 0.0  # number of runs at which the limit is half as high as for endless texts
 
-    def average(self, text: str) -> tuple[np.ndarray, int]:
-        """Mean logits of a whole text, taken piece by piece, and its number of runs."""
-        total, n = np.zeros(self.logits.shape[1]), 0
+    def __post_init__(self):
+        self.table = np.column_stack([self.logits, self.logits.max(axis=1)])
+
+    def average(self, text: str) -> tuple[np.ndarray, float, int]:
+        """Mean logits of a whole text, taken piece by piece, the mean of its runs' highest, and its number of runs."""
+        total, n = np.zeros(self.table.shape[1]), 0
         for i in range(0, len(text), PIECE):
             found = subwords(text[i : i + PIECE])
-            total += np.bincount(found, minlength=len(self.logits)) @ self.logits if len(found) > 1 << 14 else self.logits[found].sum(axis=0)
+            total += np.bincount(found, minlength=len(self.table)) @ self.table if len(found) > 1 << 14 else self.table[found].sum(axis=0)
             n += len(found)
-        return total / max(n, 1), n
+        *mean, highest = total / max(n, 1)
+        return np.array(mean), highest, n
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, probability, and whether the text is rejected."""
-        mean, n = self.average(text or "")
+        mean, highest, n = self.average(text or "")
         if not n or not self.languages:
             return UNKNOWN, 0.0, not n
         best, p = int(mean.argmax()), softmax(mean / self.temperature)
-        return self.languages[best], float(p[best]), bool(self.usual is not None and mean[best] < self.limit(best, n))
+        return self.languages[best], float(p[best]), bool(highest < self.limit(n))
 
-    def limit(self, language, runs):
-        return self.usual[language] / 2 * runs / (runs + self.half_runs)
+    def limit(self, runs):
+        return FAMILIAR * self.usual * runs / (runs + self.half_runs)
 
 
 def train_embeddings(texts: list[str], y: np.ndarray, classes: int, seed: int = 0) -> np.ndarray:
@@ -135,19 +141,17 @@ def fit_language(documents: DataFrame) -> LanguageModel:
     texts = list(sample["text"])
     fitted = np.arange(len(y)) % 5 != 0
     model = LanguageModel(languages, train_embeddings([t for t, f in zip(texts, fitted) if f], y[fitted], len(languages)))
-    others = [(*m, label, t) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t))[1]]
+    others = [(*m, label, t) for t, label, f in zip(texts, y, fitted) if not f and (m := model.average(t))[2]]
     if others:
-        means, truth = (np.array([o[i] for o in others]) for i in (0, 2))
+        means, highest, truth = (np.array([o[i] for o in others]) for i in (0, 1, 3))
         chosen = np.arange(len(truth)), truth
         loss = lambda t: -np.log(softmax(means / t)[chosen] + 1e-9).mean()
         model.temperature = float(min(np.geomspace(0.2, 20, 60), key=loss))
-        own = means[chosen]
-        model.usual = np.array([np.median(own[truth == i]) if (truth == i).any() else np.median(own) for i in range(len(languages))])
-        pieces = [model.average(t[: len(t) >> cut]) for *_, t in others for cut in range(8)]
-        found, runs = (np.array(column) for column in zip(*(p for p in pieces if p[1])))
-        best = found.argmax(axis=1)
+        model.usual = float(np.median(highest))
+        pieces = [model.average(t[: len(t) >> cut])[1:] for *_, t in others for cut in range(8)]
+        found, runs = np.array([p for p in pieces if p[1]]).T
         for model.half_runs in np.geomspace(1, 1e6, 61):
-            if (found.max(axis=1) < model.limit(best, runs)).mean() <= REJECT_SHARE:
+            if (found < model.limit(runs)).mean() <= REJECT_SHARE:
                 break
     return model
 

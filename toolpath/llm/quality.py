@@ -93,8 +93,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[flo
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Learns from documents with a quality label of 0 or 1."""
     labelled = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    texts = documents.where("text is not null").select("doc_id", "text")
-    rows = texts.join(labelled, "doc_id").select("doc_id", excerpt(EXCERPT).alias("text"), "quality")
+    texts = documents.where("text is not null").select("doc_id", excerpt(EXCERPT).alias("text"))
+    rows = texts.join(labelled, "doc_id").select("doc_id", "text", "quality")
     sample = bounded_sample(rows, "quality", PER_LABEL).sort_values(["doc_id", "text"])
     shares = rows.groupBy("quality").count().toPandas().set_index("quality")["count"]
     if len(shares) < 2:
