@@ -37,8 +37,8 @@ DIMENSIONS = 16
 LENGTHS = (2, 3, 4)
 EPOCHS = 5
 RATE = 0.5
-FAMILIAR = 0.76
-REJECT_SHARE = 0.0005
+FAMILIAR = 0.74
+REJECT_SHARE = 0.002
 PIECE = 1 << 20
 FOLDS = 4
 UNKNOWN = "und"
