@@ -66,6 +66,14 @@ def test_edited_copies(spark, monkeypatch, size, percent, block):
     assert got == expected(rows, size, percent)
 
 
+@pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
+def test_short_texts_within_longer_ones(spark, size, percent):
+    """A small set may lack nothing of a similar one that has an n-gram more."""
+    rows = [(100 * i + n, " ".join(f"w{i}x{k}" for k in range(n))) for i in range(3) for n in range(1, 16)]
+    got = sorted(map(tuple, similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), size, percent).collect()), key=repr)
+    assert got == expected(rows, size, percent)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One two"), (5, "one TWO"), (None, "one two"), (None, None), (6, "a b c d"),
             (7, "É x y z"), (8, "é x y z"), (9, "long " * 200_000), (9, "long " * 200_000), (10, "long long long long")]

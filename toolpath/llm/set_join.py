@@ -68,6 +68,12 @@ def missing(n, percent: int):
     return n * (100 - percent) // 100
 
 
+def listed(n: int, percent: int) -> int:
+    """How many of the lowest hashes of a set of ``n`` are listed: none if only an equal set is similar."""
+    alone = missing(n, percent) == 0 and n * 100 // percent == n
+    return 0 if alone else missing(n, percent) + 1 + n // SPARE
+
+
 def sketch(shingles: np.ndarray) -> bytes:
     dealt = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
     return np.packbits((dealt & 1).astype(np.uint8)).tobytes()
@@ -80,16 +86,16 @@ def document_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             for part in text_groups(batch):
                 sets = shingle_sets(part.column(1), size)
-                listed = [s[: missing(len(s), percent) + 1 + len(s) // SPARE if missing(len(s), percent) else 0] for s in sets]
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in listed])])
+                lowest = [s[: listed(len(s), percent)] for s in sets]
+                ends = np.concatenate([[0], np.cumsum([len(s) for s in lowest])])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         part.column(2),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], pa.uint64()).view(pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*listed, ends[:0]]).astype(np.uint64).view(np.int64)),
-                        pa.array([sketch(s) if len(low) else None for s, low in zip(sets, listed)], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*lowest, ends[:0]]).astype(np.uint64).view(np.int64)),
+                        pa.array([sketch(s) if len(low) else None for s, low in zip(sets, lowest)], pa.binary()),
                     ],
                     ["doc_id", "row_key", "n", "set_id", "low", "sketch"],
                 )
