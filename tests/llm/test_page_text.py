@@ -152,6 +152,21 @@ def test_passages_on_a_small_share_of_pages_stay(spark):
     assert got == {i: t + f"\n{quote}" * (i < 3) for i, t in enumerate(own)}
 
 
+def test_notices_within_marked_articles(spark, monkeypatch):
+    """A notice in most articles of a host goes; a passage that some of them quote stays, and so do copies."""
+    notice = "Orders placed before noon leave our warehouse on the same day"
+    quote = "We hold that every workshop needs a window to the south"
+    own = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(40)]
+    page = lambda i: f"<article><p>{own[i]}</p>" + f"<p>{notice}</p>" * (i % 4 > 0) + f"<p>{quote}</p>" * (i % 4 == 0) + "</article>"
+    rows = [(i, "http://shop.example.com/", page(i), "", "") for i in range(40)]
+    rows += [(100 + i, "http://copies.example.com/", page(0), "", "") for i in range(20)]
+    want = {i: t + f"\n{quote}" * (i % 4 == 0) for i, t in enumerate(own)} | {100 + i: f"{own[0]}\n{quote}" for i in range(20)}
+    for limit, words in ((200, 1 << 20), (5, 300)):
+        monkeypatch.setattr(page_text, "SMALL_HOST", limit)
+        monkeypatch.setattr(page_text, "PART_WORDS", words)
+        assert {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
 def test_malformed_addresses(spark):
     urls = ["http://two words.example/a b", "::", "", None, "http://[half", "http://fine.example/"]
     pages = spark.createDataFrame([(i, u, f"<p>Page {i} says this.</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")

@@ -13,18 +13,20 @@ If no article is marked outside such wrappers, the articles inside are the text,
 not boilerplate by name and are longer than what lies outside. If nothing at all lies outside, the
 wrapper's own text counts.
 
-Pages that mark no article are compared with all others of their host. Blocks are boilerplate if half
-or more of their words lie in runs of ``REPEAT`` words that occur on at least ``PAGES`` different pages
-and on ``PAGE_SHARE`` of the host's.
+All pages are compared with the others of their host. Blocks are boilerplate if half or more of their
+words lie in runs of ``REPEAT`` words that are common on the host: on at least ``PAGES`` different pages
+and on ``PAGE_SHARE`` of the host's. Articles may quote each other, so within marked ones a run must occur on
+``MARKED_PAGES`` pages and on ``MARKED_SHARE`` of them, as only notices do.
 
 Copies of an article must not erase it, so equal and nearly equal pages count as one. Two pages are nearly
 equal if they have the same blocks once each leaves out one block, or all blocks of fewer than ``REPEAT``
 words and one more, that hold at most ``COPY_SPARE`` of its words (a date, a view counter). Pages that
 consist of boilerplate but for so little text look the same as copies, and keep it.
 
-The words of a host of up to ``SMALL_HOST`` pages are concatenated into one stream, and a suffix array
-over it finds the runs. For larger hosts, the runs of every page are hashed and counted by Spark, with
-the same result, so that no task holds a whole host.
+The words of a host are concatenated into one stream, and a suffix array over it finds the runs. Hosts of
+over ``SMALL_HOST`` pages are cut into parts with a suffix array each, so that no task holds a whole host. A run
+that is common on the host is at least as common in one of its parts; runs found there are then counted on
+the whole host.
 
 White space within a block becomes one space, and blocks are joined by line feeds. Null or empty
 html gives an empty text. Null and malformed urls count as one host. Rows that repeat a page are treated alike.
@@ -33,6 +35,7 @@ Further columns are ignored.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable
@@ -54,7 +57,10 @@ REPEAT = 8  # a power of two
 PAGES = 3
 PAGE_SHARE = 0.004
 COPY_SPARE = 0.25
+MARKED_PAGES = 10
+MARKED_SHARE = 0.5
 SMALL_HOST = 200
+PART_WORDS = 1 << 20
 PARAGRAPH = 20
 HASH_BATCH = 1 << 20
 
@@ -177,14 +183,15 @@ def page_blocks(html: str) -> tuple[bool, list[str]]:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, whether markup settled the text, and its blocks."""
+    """page_id, url, whether markup settled the text, its blocks and their number of words."""
 
     def run(frames):
         for frame in frames:
             found = [page_blocks(html or "") for html in frame["html"]]
-            yield frame[["page_id", "url"]].assign(settled=[s for s, _ in found], blocks=[b for _, b in found])
+            words = [sum(b.count(" ") + 1 for b in blocks) for _, blocks in found]
+            yield frame[["page_id", "url"]].assign(settled=[s for s, _ in found], blocks=[b for _, b in found], words=words)
 
-    schema = "page_id string, url string, settled boolean, blocks array<string>"
+    schema = "page_id string, url string, settled boolean, blocks array<string>, words long"
     return pages.select(F.col("page_id").cast("string"), "url", "html").mapInPandas(run, schema)
 
 
@@ -196,10 +203,8 @@ def within_runs(starts: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def repeated_words(
-    stream: np.ndarray, page: np.ndarray, copies: np.ndarray | None = None, least: int = PAGES
-) -> np.ndarray:
-    """Marks the positions of runs of ``REPEAT`` words that occur on ``least`` different pages.
+def repeated_runs(stream: np.ndarray, page: np.ndarray, copies: np.ndarray | None = None, least: int = PAGES) -> np.ndarray:
+    """Where runs of ``REPEAT`` words start that occur on ``least`` different pages.
 
     Pages with the same number in ``copies`` count as one.
 
@@ -215,7 +220,14 @@ def repeated_words(
     whole[whole] = page[: n - REPEAT + 1] == page[REPEAT - 1 :] if n >= REPEAT else False
     seen = np.unique(np.stack([rank[whole], (page if copies is None else copies)[whole]]), axis=1)[0]
     common = np.bincount(seen, minlength=n + 1) >= least
-    return within_runs(np.flatnonzero(whole & common[rank]), n)
+    return np.flatnonzero(whole & common[rank])
+
+
+def repeated_words(
+    stream: np.ndarray, page: np.ndarray, copies: np.ndarray | None = None, least: int = PAGES
+) -> np.ndarray:
+    """Marks the words that lie in such runs."""
+    return within_runs(repeated_runs(stream, page, copies, least), len(stream))
 
 
 def own_blocks(blocks: list[str], repeated: np.ndarray) -> list[str]:
@@ -226,14 +238,19 @@ def own_blocks(blocks: list[str], repeated: np.ndarray) -> list[str]:
     return [b for b, p in zip(blocks, part) if p < 0.5]
 
 
-def compare_host(host: pd.DataFrame) -> pd.DataFrame:
-    """Blocks without boilerplate, for all different pages of a small host."""
+def word_stream(pages: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all pages as numbers, with the page and the copies that each belongs to."""
     numbers: dict[str, int] = {}
-    words = [[numbers.setdefault(w, len(numbers)) for b in own for w in b.split()] for own in host["blocks"]]
+    words = [np.array([numbers.setdefault(w, len(numbers)) for b in own for w in b.split()], int) for own in pages["blocks"]]
     lengths = [len(w) for w in words]
-    page, copies = np.repeat(np.arange(len(words)), lengths), np.repeat(host["copies"].to_numpy(), lengths)
-    repeated = repeated_words(np.concatenate(words), page, copies, host["least"].iloc[0])
-    parts = np.split(repeated, np.cumsum(lengths)[:-1])
+    return np.concatenate(words), np.repeat(np.arange(len(words)), lengths), np.repeat(pages["copies"].to_numpy(), lengths)
+
+
+def compare_host(host: pd.DataFrame) -> pd.DataFrame:
+    """Blocks without boilerplate, for all different pages of a small host."""
+    stream, page, copies = word_stream(host)
+    repeated = repeated_words(stream, page, copies, host["least"].iloc[0])
+    parts = np.split(repeated, np.flatnonzero(np.diff(page)) + 1)
     return host[["page"]].assign(blocks=[own_blocks(list(b), r) for b, r in zip(host["blocks"], parts)])
 
 
@@ -247,6 +264,19 @@ def run_hashes(host: str, blocks: list[str]) -> np.ndarray:
     return runs.view(np.int64)
 
 
+def compare_part(part: pd.DataFrame) -> pd.DataFrame:
+    """Hashes of the runs that are common in a part of a large host."""
+    stream, page, copies = word_stream(part)
+    starts = repeated_runs(stream, page, copies, part["least_in_part"].iloc[0])
+    ends = np.searchsorted(page[starts], np.arange(len(part)), side="right")
+    begins = np.searchsorted(page, np.arange(len(part)))
+    runs = [
+        run_hashes(host, blocks)[own - begin]
+        for host, blocks, own, begin in zip(part["host"], part["blocks"], np.split(starts, ends[:-1]), begins) if len(own)
+    ]
+    return pd.DataFrame({"run": np.unique(np.concatenate([np.empty(0, np.int64), *runs]))})
+
+
 def copy_keys(host: str, blocks: list[str]) -> np.ndarray:
     """Hashes of the page's set of blocks without the little that copies may differ in."""
     words = {xxhash.xxh64_intdigest(b): b.count(" ") + 1 for b in blocks}
@@ -306,15 +336,20 @@ def drop_common(frames):
         yield frame[["page"]].assign(blocks=kept)
 
 
-def without_boilerplate(pages: DataFrame) -> DataFrame:
-    """For different pages (host, page, blocks): page and the blocks that don't repeat within the host."""
+def without_boilerplate(pages: DataFrame, least_pages: int = PAGES, share: float = PAGE_SHARE) -> DataFrame:
+    """For different pages (host, page, blocks, words): page and the blocks that don't repeat within the host."""
     numbered = stage(number_copies(pages), "numbered-pages")
-    least = F.greatest(F.lit(PAGES), F.ceil(F.count_distinct("copies") * PAGE_SHARE)).cast("long")
-    sizes = stage(numbered.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), least.alias("least")), "host-sizes")
+    least = F.greatest(F.lit(least_pages), F.ceil(F.count_distinct("copies") * share)).cast("long")
+    parts = F.ceil(F.sum("words") / PART_WORDS)
+    sizes = numbered.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), least.alias("least"), parts.alias("parts"))
+    sizes = stage(sizes, "host-sizes")
     sized = join_dimension(numbered, sizes, "host")
     small, large = sized.where(F.col("pages") <= SMALL_HOST), sized.where(F.col("pages") > SMALL_HOST)
     schema = "page long, blocks array<string>"
-    runs = stage(per_page(large.drop("pages"), run_hashes, "run"), "page-runs")
+    dealt = large.withColumn("least_in_part", F.ceil(F.col("least") / F.col("parts"))).withColumn("part", F.pmod("page", "parts"))
+    found = stage(dealt.groupBy("host", "part").applyInPandas(compare_part, "run long").distinct(), "runs-in-parts")
+    runs = per_page(large.select("host", "page", "blocks", "copies", "least"), run_hashes, "run")
+    runs = stage(join_dimension(runs, found, "run", "left_semi"), "page-runs")
     common = runs.select("run", "least", "copies").distinct().groupBy("run", "least").count().where("count >= least")
     common = stage(common.select("run"), "common-runs")
     found = join_dimension(runs, common, "run", "left_semi").groupBy("page").agg(F.collect_list("run").alias("common"))
@@ -322,17 +357,48 @@ def without_boilerplate(pages: DataFrame) -> DataFrame:
     return small.groupBy("host").applyInPandas(compare_host, schema).union(compared)
 
 
+def hosts_with_notices(pages: DataFrame) -> DataFrame:
+    """Hosts with runs of words on ``MARKED_SHARE`` of the different pages in some part, by a suffix array over each.
+
+    Words travel as 16-bit hashes, which may name a host too many but misses none.
+    """
+
+    def words(frames):
+        seen: set[int] = set()
+        for frame in frames:
+            frame = frame[~frame["page"].isin(seen)].drop_duplicates("page")
+            seen.update(frame["page"])
+            codes = [np.array([xxhash.xxh32_intdigest(w) & 0xFFFF for b in own for w in b.split()], np.uint16).view(np.int16) for own in frame["blocks"]]
+            yield frame[["host", "parts", "part", "page"]].assign(codes=codes)
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.drop_duplicates("page")
+        least = max(math.ceil(len(part) * MARKED_SHARE), MARKED_PAGES if part["parts"].iloc[0] == 1 else 1)
+        page = np.repeat(np.arange(len(part)), part["codes"].map(len))
+        stream = np.unique(np.concatenate(part["codes"].to_list()), return_inverse=True)[1]
+        return part[["host"]].head(min(len(repeated_runs(stream, page, None, least)), 1))
+
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.ceil(F.sum("words") / PART_WORDS).alias("parts"))
+    large = stage(sizes.where(F.col("pages") >= MARKED_PAGES).select("host", "parts"), "host-parts")
+    dealt = join_dimension(pages, large, "host").select("host", "parts", F.pmod("page", "parts").alias("part"), "page", "blocks")
+    coded = dealt.mapInPandas(words, "host string, parts long, part long, page long, codes array<short>")
+    return coded.groupBy("host", "part").applyInPandas(compare, "host string").distinct()
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url, text and n_chars."""
-    parsed = stage(parse_pages(pages), "page-blocks")
-    found = parsed.where(F.col("settled") | (F.size("blocks") == 0)).select("page_id", "url", "blocks")
     host = F.lower(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
-    open_pages = parsed.where(~F.col("settled") & (F.size("blocks") > 0)).withColumn("host", host)
-    if not open_pages.isEmpty():
-        open_pages = open_pages.withColumn("page", F.xxhash64("host", "blocks"))
-        different = stage(open_pages.select("host", "page", "blocks").dropDuplicates(["page"]), "different-pages")
-        compared = open_pages.select("page_id", "url", "page").join(without_boilerplate(different), "page")
-        found = found.union(compared.select("page_id", "url", "blocks"))
+    parsed = stage(parse_pages(pages).withColumn("host", host).withColumn("page", F.xxhash64("host", "blocks")), "page-blocks")
+    filled = parsed.where(F.size("blocks") > 0)
+    marked, unmarked = filled.where("settled"), filled.where("not settled")
+    noticed = stage(hosts_with_notices(marked), "hosts-with-notices")
+    found = parsed.where(F.size("blocks") == 0).union(join_dimension(marked, noticed, "host", "left_anti").select(parsed.columns))
+    found = found.select("page_id", "url", "blocks")
+    for rows, limits in ((unmarked, (PAGES, PAGE_SHARE)), (join_dimension(marked, noticed, "host", "left_semi"), (MARKED_PAGES, MARKED_SHARE))):
+        if not rows.isEmpty():
+            different = stage(rows.select("host", "page", "blocks", "words").dropDuplicates(["page"]), "different-pages")
+            compared = rows.select("page_id", "url", "page").join(without_boilerplate(different, *limits), "page")
+            found = found.union(compared.select("page_id", "url", "blocks"))
     text = F.array_join("blocks", "\n")
     return found.select(
         F.col("page_id").cast(pages.schema["page_id"].dataType).alias("page_id"),
