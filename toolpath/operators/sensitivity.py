@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,18 @@ def threshold_sensitivity(
 ) -> DataFrame:
     """Per machine and pair of limits: moving and standing seconds and number of cycles over all days.
 
-    ``paired`` are the steps before they are classified. The log is read and paired once: each step is
-    judged under every gap limit, and each run under every length limit, as if by machines of their own
-    whose name includes the limits.
+    ``paired`` are the steps before they are classified. Steps are judged under every gap limit where they
+    lie, since the log is dealt by machine and day only once. Each of the far fewer runs is then judged under
+    every length limit, as if by machines of their own whose name includes the limits.
     """
     named = lambda name, values: F.explode(F.array(*map(F.lit, values))).alias(name)
-    limits = replace(settings, max_gap_s=F.col("machine.gap"), min_run_s=F.col("machine.run"))
-    judged = paired.select("*", named("_gap", max_gaps_s)).withColumn("machine", F.struct("machine", F.col("_gap").alias("gap"))).drop("_gap")
-    collapsed = runs.collapse_runs(steps.classify_steps(judged, limits, seq), limits)
+    limits = replace(settings, min_run_s=F.col("machine.run"))
+
+    def judged(gap: float) -> DataFrame:
+        found = runs.collapse_runs(steps.classify_steps(paired, replace(settings, max_gap_s=gap), seq), settings)
+        return found.withColumn("machine", F.struct("machine", F.lit(gap).alias("gap")))
+
+    collapsed = reduce(DataFrame.union, map(judged, max_gaps_s))
     machine = F.struct("machine.machine", "machine.gap", F.col("_run").alias("run"))
     measured = runs.measure_runs(collapsed.select("*", named("_run", min_runs_s)).withColumn("machine", machine).drop("_run"), limits)
     intervals = cycles.report_intervals(runs.merge_runs(measured, limits, seq), seq)
