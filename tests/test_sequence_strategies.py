@@ -37,3 +37,12 @@ def test_auto_picks_chunks_only_for_a_hot_machine_day(spark):
     counts = MotionPlan(plant.events, plant.roster, plant.settings()).day_counts
     assert auto_sequence(counts).name == "window"
     assert auto_sequence(counts, hot_key_rows=10).name == "chunked"
+
+
+def test_tasks_grow_with_the_log(spark):
+    """What one task sorts stays the same however long the log is."""
+    counts = spark.createDataFrame([("M1", 30), ("M2", 50)], "machine string, kept long")
+    events = spark.range(80).selectExpr("concat('M', id % 2) AS machine", "date_add(DATE'2024-09-02', CAST(id % 2 AS INT)) AS report_date", "id")
+    numbered = auto_sequence(counts, task_rows=2).number(events, ["id"], "step_no", "id")
+    assert numbered.rdd.getNumPartitions() == 40
+    assert [r.step_no for r in numbered.orderBy("id").collect()] == [i // 2 + 1 for i in range(80)]
