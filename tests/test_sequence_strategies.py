@@ -46,3 +46,11 @@ def test_tasks_grow_with_the_log(spark):
     numbered = auto_sequence(counts, task_rows=2).number(events, ["id"], "step_no", "id")
     assert numbered.rdd.getNumPartitions() == 40
     assert [r.step_no for r in numbered.orderBy("id").collect()] == [i // 2 + 1 for i in range(80)]
+
+
+def test_tasks_of_a_long_log_are_not_merged(spark):
+    """Small shuffle blocks can hold millions of narrow rows, so their size must not decide."""
+    counts = spark.createDataFrame([("M1", 30), ("M2", 50)], "machine string, kept long")
+    events = spark.range(80).selectExpr("concat('M', id % 20) AS machine", "date_add(DATE'2024-09-02', CAST(id % 2 AS INT)) AS report_date", "id")
+    numbered = auto_sequence(counts, task_rows=20).number(events, ["id"], "step_no", "id")
+    assert numbered.rdd.getNumPartitions() >= 4
