@@ -12,6 +12,7 @@ from toolpath.settings import Settings
 from toolpath.sources import event_lines
 from toolpath.sources.store import read_store
 from toolpath.sources.tables import Plant
+from toolpath.streaming import pipelines
 
 
 @pytest.fixture
@@ -76,3 +77,14 @@ def test_ingest_reads_only_days_that_receive_rows(spark, tmp_path, monkeypatch):
     event_lines.merge_by_key(spark, frame((2, 3), (3, 3)), path, schema, "seq", "report_date")
     assert "PartitionFilters: [" in plans[0] and "2024-09-03" in plans[0] and "2024-09-02" not in plans[0]
     assert sorted(r.seq for r in spark.read.schema(schema).parquet(path).collect()) == [1, 2, 3]
+
+
+def test_touched_days_are_known_without_another_read(spark, tmp_path):
+    log = str(tmp_path / "log")
+    events = [(1, dt.datetime(2024, 9, 2, 8)), (2, dt.datetime(2024, 9, 3, 8)), (3, dt.datetime(2024, 9, 3, 9)), (4, None)]
+    rows = spark.createDataFrame(events, "seq long, event_time timestamp_ntz")
+    others = "'a.tap' g_code", "0D x_pos", "0D y_pos", "0D fro", "'ana' user_name", "'M1' machine", "date'2024-09-04' batch_date"
+    rows.selectExpr("*", *others).write.parquet(log)
+    touched = pipelines.store_events(spark.read.schema(pipelines.EVENT_STORE_SCHEMA).parquet(log).drop("report_date"), str(tmp_path / "events"))
+    assert sorted(r.report_date.day for r in touched.collect()) == [2, 3]
+    assert "parquet" not in physical_plan(touched).lower()
